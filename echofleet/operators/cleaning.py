@@ -84,15 +84,18 @@ def clean_telemetry_values(df: DataFrame) -> DataFrame:
     )
 
 
-def patient_rows(valid_lines: DataFrame) -> DataFrame:
+ARRIVAL = ["source_file", "line_no"]
+
+
+def patient_rows(valid_lines: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The surviving patient line per patient, typed as the dimension."""
-    first = keep_first(valid_lines, "patient_id", ["source_file", "line_no"])
+    first = keep_first(valid_lines, "patient_id", order or ARRIVAL)
     return first.select("patient_id", F.col("age").cast("smallint").alias("age"), "sex", "risk_category",
                         "source_file", "line_no")
 
 
-def exam_rows(valid_lines: DataFrame) -> DataFrame:
-    first = keep_first(valid_lines, "exam_id", ["source_file", "line_no"])
+def exam_rows(valid_lines: DataFrame, order: list[str] | None = None) -> DataFrame:
+    first = keep_first(valid_lines, "exam_id", order or ARRIVAL)
     return first.select(
         "exam_id", "patient_id", "device_id", "exam_type", "exam_timestamp",
         F.col("image_quality_score").cast("decimal(4,2)").alias("image_quality_score"),

@@ -50,25 +50,27 @@ def _quarantine(wh: Warehouse, name: str, checked: DataFrame, run: LoadRun) -> N
     wh.append(table, dropped)
 
 
-def _segment_count(wh: Warehouse, name: str) -> int:
-    return wh.read_segment(name).count()
+def _added(wh: Warehouse, name: str, before) -> DataFrame:
+    """Rows the last append added; empty when it added nothing."""
+    return wh.read_segment(name, since=before.number if before else None)
 
 
-def load_patients(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
+def load_patients(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str] | None = None) -> int:
     """Keep-first patient load; a patient already in the dimension keeps its row."""
     checked = cleaning.check_patients(distinct_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         extracted = feed.count()
         validated = checked.filter(F.size("rules") == 0).count()
         _quarantine(wh, "patients", checked, run)
-        rows = cleaning.patient_rows(cleaning.valid(checked))
+        rows = cleaning.patient_rows(cleaning.valid(checked), order)
         held = wh.read(DIM_PATIENTS, None) if wh.exists(DIM_PATIENTS) else None
         if held is not None:
             rows = rows.join(held.select("patient_id"), "patient_id", "left_anti")
         rows = rows.withColumn("created_at", _batch_ts(run)).select(
             "patient_id", "age", "sex", "risk_category", "created_at", "source_file", "line_no")
+        before = wh.version(DIM_PATIENTS)
         wh.append(DIM_PATIENTS, rows)
-        loaded = _segment_count(wh, DIM_PATIENTS)
+        loaded = _added(wh, DIM_PATIENTS, before).count()
     finally:
         checked.unpersist()
     assert_unique(wh.patients(), ["patient_id"], DIM_PATIENTS)
@@ -76,22 +78,24 @@ def load_patients(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
     return loaded
 
 
-def load_exams(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
+def load_exams(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str] | None = None,
+               require_patients: bool = True) -> int:
     """Keep-first exam load; runs only after this run's patient load."""
-    if "patients" not in run.loaded:
+    if require_patients and "patients" not in run.loaded:
         raise RuntimeError("the exam load needs the patient load of the same run to finish first")
     checked = cleaning.check_exams(distinct_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         extracted = feed.count()
         validated = checked.filter(F.size("rules") == 0).count()
         _quarantine(wh, "exams", checked, run)
-        rows = cleaning.exam_rows(cleaning.valid(checked))
+        rows = cleaning.exam_rows(cleaning.valid(checked), order)
         if wh.exists(FACT_EXAMS):
             rows = rows.join(wh.read(FACT_EXAMS).select("exam_id"), "exam_id", "left_anti")
         rows = rows.withColumn("loaded_at", _batch_ts(run)).select(
             *[f.name for f in schemas.FACT_EXAMS.fields], "source_file", "line_no")
+        before = wh.version(FACT_EXAMS)
         wh.append(FACT_EXAMS, rows)
-        loaded = _segment_count(wh, FACT_EXAMS)
+        loaded = _added(wh, FACT_EXAMS, before).count()
     finally:
         checked.unpersist()
     assert_unique(wh.exams(), ["exam_id"], FACT_EXAMS)
@@ -127,7 +131,7 @@ def load_telemetry(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
         )
         rows = rows.repartitionByRange("reading_date", "device_id", "timestamp")
         wh.append(FACT_TELEMETRY, rows, partition_by=["reading_date"], sort_by=["device_id", "timestamp"])
-        agg = wh.read_segment(FACT_TELEMETRY).agg(F.count(F.lit(1)).alias("n"), F.max("telemetry_id").alias("m")).first()
+        agg = _added(wh, FACT_TELEMETRY, current).agg(F.count(F.lit(1)).alias("n"), F.max("telemetry_id").alias("m")).first()
         loaded = agg["n"]
         if agg["m"] is not None:
             wh.set_meta(FACT_TELEMETRY, {"max_id": int(agg["m"])})

@@ -109,19 +109,28 @@ class TableStore:
         if not v.segments:
             return self.spark.createDataFrame([], v.schema)
         base = f"{self.path(name)}/data"
-        paths = [f"{base}/seg={s}" for s in v.segments]
+        paths = [f"{base}/seg={s}" for s in v.segments if path_exists(self.spark, f"{base}/seg={s}")]
+        if not paths:
+            return self.spark.createDataFrame([], v.schema)
         reader = self.spark.read.option("basePath", base)
         full = T.StructType(list(v.schema.fields) + [T.StructField("seg", T.StringType())])
         df = reader.schema(full).parquet(*paths)
         return df.select(*[f.name for f in v.schema.fields])
 
-    def read_segment(self, name: str) -> DataFrame:
-        """The last segment of the current version, as committed."""
-        v = self.version(name)
+    def _segment_frame(self, name: str, seg: str, schema: T.StructType) -> DataFrame:
         base = f"{self.path(name)}/data"
-        full = T.StructType(list(v.schema.fields) + [T.StructField("seg", T.StringType())])
-        df = self.spark.read.option("basePath", base).schema(full).parquet(f"{base}/seg={v.segments[-1]}")
-        return df.select(*[f.name for f in v.schema.fields])
+        if not path_exists(self.spark, f"{base}/seg={seg}"):
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(list(schema.fields) + [T.StructField("seg", T.StringType())])
+        df = self.spark.read.option("basePath", base).schema(full).parquet(f"{base}/seg={seg}")
+        return df.select(*[f.name for f in schema.fields])
+
+    def read_segment(self, name: str, since: int | None = None) -> DataFrame:
+        """Rows added by the last version (nothing when it added no segment)."""
+        v = self.version(name)
+        if since is not None and since == v.number:
+            return self.spark.createDataFrame([], v.schema)
+        return self._segment_frame(name, v.segments[-1], v.schema)
 
     def _commit(self, name: str, version: Version) -> None:
         doc = {
@@ -164,6 +173,10 @@ class TableStore:
             partition_by = current.partition_by
         partition_by = partition_by or []
         seg = self._write_segment(name, df, partition_by, sort_by)
+        written = self._segment_frame(name, seg, _ordered_schema(df, partition_by))
+        if current is not None and written.limit(1).count() == 0:
+            # Nothing new: keep the current version, so readers and derived tables see no change.
+            return current
         segments = (current.segments if current else []) + [seg]
         merged_meta = dict(current.meta) if current else {}
         merged_meta.update(meta or {})

@@ -28,7 +28,7 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
 
 
-MISSING_TOKENS = ["NA", "NaN", "null", ""]
+MISSING_TOKENS = ["NA", "NaN", "null"]
 
 
 def read_landed_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.csv") -> DataFrame:
