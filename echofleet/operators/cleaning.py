@@ -53,6 +53,27 @@ def check_telemetry(lines: DataFrame) -> DataFrame:
     return lines.withColumn("rules", rule_list(*checks))
 
 
+def passes(rules: Column) -> Column:
+    return F.size(rules) == 0
+
+
+def patient_predicate(age_range=(0, 120), max_sex=1, max_risk=10) -> Column:
+    """True exactly when a patient line breaks no drop rule."""
+    c = [F.col(x).isNotNull() for x in PATIENT_REQUIRED]
+    return (c[0] & c[1] & c[2] & c[3] & F.col("age").between(*age_range)
+            & (F.char_length("sex") <= max_sex) & (F.char_length("risk_category") <= max_risk))
+
+
+def exam_predicate(quality_range=(0.0, 1.0)) -> Column:
+    q = F.col("image_quality_score")
+    keys = [F.col(x).isNotNull() for x in EXAM_REQUIRED]
+    return keys[0] & keys[1] & keys[2] & keys[3] & q.isNotNull() & ~F.isnan(q) & q.between(*quality_range)
+
+
+def telemetry_predicate() -> Column:
+    return F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
+
+
 def valid(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("rules") == 0).drop("rules")
 

@@ -31,29 +31,33 @@ def _telemetry_wh(spark: SparkSession, landing_dir: str) -> Warehouse:
 
 
 def features_table(wh: Warehouse) -> DataFrame:
+    """Rolling features of the stored telemetry, rebuilt when the fact table changes."""
     return wh.materialize("telemetry_features", lambda: rolling_features(wh.telemetry()).withColumn(
-        "reading_date", F.to_date("timestamp")), [FACT_TELEMETRY], partition_by=["reading_date"],
-        sort_by=["device_id", "timestamp"])
+        "reading_date", F.to_date("timestamp")), [FACT_TELEMETRY])
 
 
 def standin_scored(wh: Warehouse, contamination: float = anomaly.CONTAMINATION) -> DataFrame:
-    """Features with the stand-in score and its percentile flag (scored telemetry)."""
-    feats = features_table(wh)
+    """Features with the stand-in score and its percentile flag (scored telemetry).
+
+    The score is a projection of the stored features; only its threshold, a
+    scalar, is stored (in the features table's meta).
+    """
+    scored = features_table(wh).withColumn("anomaly_score", anomaly.standin_score())
+    threshold = _cached_quantile(wh, "telemetry_features", scored, "anomaly_score", contamination)
+    return anomaly.flag_below(scored, threshold)
 
-    def build():
-        return feats.withColumn("anomaly_score", anomaly.standin_score())
 
-    raw = wh.materialize("standin_scores", build, ["telemetry_features"], partition_by=["reading_date"])
-    threshold = _cached_quantile(wh, "standin_scores", "anomaly_score", contamination)
-    return anomaly.flag_below(raw, threshold)
+def standin_threshold(wh: Warehouse, contamination: float = anomaly.CONTAMINATION) -> float | None:
+    scored = features_table(wh).withColumn("anomaly_score", anomaly.standin_score())
+    return _cached_quantile(wh, "telemetry_features", scored, "anomaly_score", contamination)
 
 
-def _cached_quantile(wh: Warehouse, table: str, col: str, q: float) -> float | None:
+def _cached_quantile(wh: Warehouse, table: str, df: DataFrame, col: str, q: float) -> float | None:
     key = f"q_{col}_{q}"
     v = wh.version(table)
     if key in v.meta:
         return v.meta[key]
-    value = exact_quantiles(wh.read(table), col, [q])[0]
+    value = exact_quantiles(df, col, [q])[0]
     wh.set_meta(table, {key: value})
     return value
 
@@ -69,8 +73,8 @@ def forest_scored(wh: Warehouse, params: dict | None = None) -> DataFrame:
         iforest.save(wh.spark, forest, wh.model_path("isolation_forest"))
         return iforest.score(feats, forest, "raw_score")
 
-    raw = wh.materialize("forest_scores", build, ["telemetry_features"], partition_by=["reading_date"], params=p)
-    offset = _cached_quantile(wh, "forest_scores", "raw_score", p["contamination"])
+    raw = wh.materialize("forest_scores", build, ["telemetry_features"], params=p)
+    offset = _cached_quantile(wh, "forest_scores", raw, "raw_score", p["contamination"])
     scored = raw.withColumn("anomaly_score", F.col("raw_score") - F.lit(offset))
     return scored.withColumn("anomaly_flag", (F.col("anomaly_score") < F.lit(0.0)).cast("int"))
 
@@ -195,7 +199,7 @@ def anomaly_detection_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def detection_run(wh: Warehouse) -> DataFrame:
     scored = forest_scored(wh)
-    wh.replace("scored_telemetry", scored.drop("raw_score"), partition_by=["reading_date"])
+    wh.replace("scored_telemetry", scored.drop("raw_score"))
     summary = anomaly.order_summary(anomaly.anomaly_summary(wh.read("scored_telemetry")))
     wh.replace("anomaly_summary", summary)
     stored = anomaly.order_summary(wh.read("anomaly_summary"))

@@ -39,40 +39,51 @@ def _batch_ts(run: LoadRun):
     return F.lit(run.batch_ts).cast("timestamp_ntz")
 
 
-def _quarantine(wh: Warehouse, name: str, checked: DataFrame, run: LoadRun) -> None:
+def _quarantine(wh: Warehouse, name: str, dropped_lines: DataFrame, run: LoadRun) -> None:
     """Append newly dropped lines with their rules; lines already held are skipped."""
-    dropped = cleaning.rejected(checked).withColumn("run_id", F.lit(run.run_id))
+    dropped = dropped_lines.withColumn("rule", F.col("rules")[0]).withColumn("run_id", F.lit(run.run_id))
     table = f"quarantine_{name}"
-    current = wh.version(table)
-    if current is not None:
+    if wh.exists(table):
         held = wh.read(table).select(*schemas.LINE_KEY)
         dropped = dropped.join(held, schemas.LINE_KEY, "left_anti")
     wh.append(table, dropped)
 
 
-def _added(wh: Warehouse, name: str, before) -> DataFrame:
-    """Rows the last append added; empty when it added nothing."""
-    return wh.read_segment(name, since=before.number if before else None)
+def _append_count(wh: Warehouse, name: str, rows: DataFrame, **kw) -> tuple[int, dict]:
+    """Append and return (rows added, meta of the table's version after it)."""
+    before = wh.version(name)
+    after = wh.append(name, rows, **kw)
+    added = after.meta.get("last_rows", 0) if (before is None or after.number != before.number) else 0
+    return added, after.meta
+
+
+def _split(feed: DataFrame, predicate, check) -> tuple[DataFrame, DataFrame]:
+    """Distinct valid lines, and distinct dropped lines with their rules.
+
+    The validity test runs before the line dedup: copies of a line are equal,
+    so they pass or fail together, and null tests reach the parquet scan.
+    """
+    valid_lines = distinct_lines(feed.filter(predicate))
+    dropped = check(distinct_lines(feed.filter(~predicate)))
+    return valid_lines, dropped
 
 
 def load_patients(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str] | None = None) -> int:
     """Keep-first patient load; a patient already in the dimension keeps its row."""
-    checked = cleaning.check_patients(distinct_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_lines, dropped = _split(feed, cleaning.patient_predicate(), cleaning.check_patients)
+    valid_lines = valid_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         extracted = feed.count()
-        validated = checked.filter(F.size("rules") == 0).count()
-        _quarantine(wh, "patients", checked, run)
-        rows = cleaning.patient_rows(cleaning.valid(checked), order)
-        held = wh.read(DIM_PATIENTS, None) if wh.exists(DIM_PATIENTS) else None
-        if held is not None:
-            rows = rows.join(held.select("patient_id"), "patient_id", "left_anti")
+        validated = valid_lines.count()
+        _quarantine(wh, "patients", dropped, run)
+        rows = cleaning.patient_rows(valid_lines, order)
+        if wh.exists(DIM_PATIENTS):
+            rows = rows.join(wh.read(DIM_PATIENTS).select("patient_id"), "patient_id", "left_anti")
         rows = rows.withColumn("created_at", _batch_ts(run)).select(
             "patient_id", "age", "sex", "risk_category", "created_at", "source_file", "line_no")
-        before = wh.version(DIM_PATIENTS)
-        wh.append(DIM_PATIENTS, rows)
-        loaded = _added(wh, DIM_PATIENTS, before).count()
+        loaded, _ = _append_count(wh, DIM_PATIENTS, rows)
     finally:
-        checked.unpersist()
+        valid_lines.unpersist()
     assert_unique(wh.patients(), ["patient_id"], DIM_PATIENTS)
     run.record("patients", extracted, validated, loaded)
     return loaded
@@ -83,21 +94,20 @@ def load_exams(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str] |
     """Keep-first exam load; runs only after this run's patient load."""
     if require_patients and "patients" not in run.loaded:
         raise RuntimeError("the exam load needs the patient load of the same run to finish first")
-    checked = cleaning.check_exams(distinct_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_lines, dropped = _split(feed, cleaning.exam_predicate(), cleaning.check_exams)
+    valid_lines = valid_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         extracted = feed.count()
-        validated = checked.filter(F.size("rules") == 0).count()
-        _quarantine(wh, "exams", checked, run)
-        rows = cleaning.exam_rows(cleaning.valid(checked), order)
+        validated = valid_lines.count()
+        _quarantine(wh, "exams", dropped, run)
+        rows = cleaning.exam_rows(valid_lines, order)
         if wh.exists(FACT_EXAMS):
             rows = rows.join(wh.read(FACT_EXAMS).select("exam_id"), "exam_id", "left_anti")
         rows = rows.withColumn("loaded_at", _batch_ts(run)).select(
             *[f.name for f in schemas.FACT_EXAMS.fields], "source_file", "line_no")
-        before = wh.version(FACT_EXAMS)
-        wh.append(FACT_EXAMS, rows)
-        loaded = _added(wh, FACT_EXAMS, before).count()
+        loaded, _ = _append_count(wh, FACT_EXAMS, rows)
     finally:
-        checked.unpersist()
+        valid_lines.unpersist()
     assert_unique(wh.exams(), ["exam_id"], FACT_EXAMS)
     run.record("exams", extracted, validated, loaded)
     return loaded
@@ -107,21 +117,23 @@ def load_telemetry(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
     """Every valid reading once, with an id above the table's current maximum.
 
     The fact table is stored by reading date and sorted by device and time.
-    Only the dates the batch touches are read back to skip lines already held.
+    Only the dates the batch touches are read back to skip lines already held;
+    their range comes from a scan of the feed, which copies do not change.
     """
-    checked = cleaning.check_telemetry(distinct_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    predicate = cleaning.telemetry_predicate()
+    valid_lines, dropped = _split(feed, predicate, cleaning.check_telemetry)
+    valid_lines = valid_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        span = feed.filter(predicate).agg(F.count(F.lit(1)).alias("rows"), F.min(F.to_date("timestamp")).alias("lo"),
+                                          F.max(F.to_date("timestamp")).alias("hi")).first()
         extracted = feed.count()
-        stats = checked.filter(F.size("rules") == 0).agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.to_date("timestamp")).alias("lo"),
-            F.max(F.to_date("timestamp")).alias("hi")).first()
-        validated = stats["n"]
-        _quarantine(wh, "telemetry", checked, run)
-        rows = cleaning.clean_telemetry_values(cleaning.valid(checked)).drop("rules")
+        validated = valid_lines.count()
+        _quarantine(wh, "telemetry", dropped, run)
+        rows = cleaning.clean_telemetry_values(valid_lines)
         current = wh.version(FACT_TELEMETRY)
-        max_id = int(current.meta.get("max_id", 0)) if current else 0
-        if current is not None and current.segments and validated:
-            held = wh.telemetry_stored().filter(F.col("reading_date").between(stats["lo"], stats["hi"]))
+        max_id = int(current.meta.get("max_telemetry_id", 0)) if current else 0
+        if current is not None and current.segments and span["rows"]:
+            held = wh.telemetry_stored().filter(F.col("reading_date").between(span["lo"], span["hi"]))
             rows = rows.join(held.select(*schemas.LINE_KEY), schemas.LINE_KEY, "left_anti")
         rows = rows.select(
             (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("telemetry_id"),
@@ -130,13 +142,10 @@ def load_telemetry(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
             F.to_date("timestamp").alias("reading_date"),
         )
         rows = rows.repartitionByRange("reading_date", "device_id", "timestamp")
-        wh.append(FACT_TELEMETRY, rows, partition_by=["reading_date"], sort_by=["device_id", "timestamp"])
-        agg = _added(wh, FACT_TELEMETRY, current).agg(F.count(F.lit(1)).alias("n"), F.max("telemetry_id").alias("m")).first()
-        loaded = agg["n"]
-        if agg["m"] is not None:
-            wh.set_meta(FACT_TELEMETRY, {"max_id": int(agg["m"])})
+        loaded, _ = _append_count(wh, FACT_TELEMETRY, rows, partition_by=["reading_date"],
+                                  sort_by=["device_id", "timestamp"], track_max="telemetry_id")
     finally:
-        checked.unpersist()
+        valid_lines.unpersist()
     run.record("telemetry", extracted, validated, loaded)
     return loaded
 

@@ -125,10 +125,10 @@ def constraint_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    stored = wh.materialize("constraint_check", lambda: out, [], params={"landing": landing_dir})
-    wh.replace("constraint_accepted", stored.filter("accepted"))
-    wh.replace("constraint_rejected", stored.filter(~F.col("accepted")))
-    return stored
+    # Stored by the accepted flag: accepted and rejected lines land in separate folders.
+    stored = wh.materialize("constraint_check", lambda: out, [], partition_by=["accepted"],
+                            params={"landing": landing_dir})
+    return stored.select("table_name", "source_file", "line_no", "accepted", "violations")
 
 
 def orphan_exams(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -166,20 +167,35 @@ class TableStore:
         return v
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-               sort_by: list[str] | None = None, meta: dict | None = None) -> Version:
-        """Add ``df`` as a new segment of the next version."""
+               sort_by: list[str] | None = None, meta: dict | None = None, track_max: str | None = None) -> Version:
+        """Add ``df`` as a new segment of the next version.
+
+        The written segment is counted once (and ``track_max`` maximised) from
+        its files; the count is kept as ``last_rows`` in the version's meta.
+        An append that wrote no rows commits nothing.
+        """
         current = self.version(name)
         if current is not None:
             partition_by = current.partition_by
         partition_by = partition_by or []
         seg = self._write_segment(name, df, partition_by, sort_by)
-        written = self._segment_frame(name, seg, _ordered_schema(df, partition_by))
-        if current is not None and written.limit(1).count() == 0:
+        seg_path = f"{self.path(name)}/data/seg={seg}"
+        stats = {"last_rows": 0}
+        if path_exists(self.spark, seg_path):
+            files = self.spark.read.option("recursiveFileLookup", True).schema(
+                T.StructType([f for f in df.schema.fields if f.name not in partition_by])).parquet(seg_path)
+            aggs = [F.count(F.lit(1)).alias("n")] + ([F.max(track_max).alias("m")] if track_max else [])
+            row = files.agg(*aggs).first()
+            stats["last_rows"] = int(row["n"])
+            if track_max and row["m"] is not None:
+                stats[f"max_{track_max}"] = int(row["m"])
+        if current is not None and stats["last_rows"] == 0:
             # Nothing new: keep the current version, so readers and derived tables see no change.
             return current
         segments = (current.segments if current else []) + [seg]
         merged_meta = dict(current.meta) if current else {}
         merged_meta.update(meta or {})
+        merged_meta.update(stats)
         v = Version((current.number + 1) if current else 1, segments, _ordered_schema(df, partition_by),
                     partition_by, merged_meta)
         self._commit(name, v)
