@@ -115,11 +115,13 @@ def parse_resource(resources: DataFrame) -> DataFrame:
 def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72) -> DataFrame:
     """Readings and errors of the exam's device in [t - hours, t) for each exam.
 
-    The window is split into whole hours strictly inside it, answered from an
-    hourly pre-aggregate of the readings, and the two partial hours at its
-    edges, answered from the raw readings of just those hours. The join work
-    therefore grows with exams times hours, not with readings per exam, which
-    keeps busy devices cheap.
+    Readings are first summed per (device, hour) and turned into running
+    totals per device; a window of one device spans at most the hours of the
+    time range, however many readings the device sends. The whole hours
+    inside an exam's window are the difference of two running totals, found
+    by an as-of lookup (lookup points sorted in among the hourly rows). The
+    two partial hours at the window's edges are counted from the raw
+    readings of just those hours.
     """
     hour_us = 3600 * 1_000_000
     t_us = F.unix_micros(F.col("exam_timestamp").cast("timestamp"))
@@ -130,17 +132,31 @@ def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72)
     # First whole hour at or after a, last whole hour boundary at or before t.
     e = (e.withColumn("h_lo", F.ceil(F.col("a_us") / F.lit(hour_us)).cast("long"))
           .withColumn("h_hi", F.floor(F.col("t_us") / F.lit(hour_us)).cast("long")))
+    valid = e.filter(F.col("device_id").isNotNull() & F.col("t_us").isNotNull())
 
     r = telemetry.select("device_id", F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
                          F.col("error_count").cast("long").alias("err"))
     r = r.withColumn("hour", F.floor(F.col("ts_us") / F.lit(hour_us)).cast("long"))
-    hourly = r.groupBy("device_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("err").alias("e"))
-
-    valid = e.filter(F.col("device_id").isNotNull() & F.col("t_us").isNotNull())
-    full = (valid.filter(F.col("h_hi") > F.col("h_lo"))
-            .select("exam_id", "device_id", F.explode(F.sequence("h_lo", F.col("h_hi") - 1)).alias("hour"))
-            .join(hourly, ["device_id", "hour"], "inner")
-            .groupBy("exam_id").agg(F.sum("n").alias("n"), F.sum("e").alias("e")))
+    hourly = r.groupBy("device_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0))
+                                                .alias("e"))
+
+    # Running totals C(k) over hours <= k, looked up at k = h_hi - 1 and k = h_lo - 1.
+    points = valid.filter(F.col("h_hi") > F.col("h_lo")).select(
+        "device_id", "exam_id", F.explode(F.array(
+            F.struct((F.col("h_hi") - 1).alias("hour"), F.lit(1).alias("sign")),
+            F.struct((F.col("h_lo") - 1).alias("hour"), F.lit(-1).alias("sign")))).alias("pt")
+    ).select("device_id", "exam_id", "pt.hour", "pt.sign")
+    rows = (hourly.select("device_id", "hour", "n", "e", F.lit(None).cast("long").alias("exam_id"),
+                          F.lit(0).alias("sign"))
+            .unionByName(points.select("device_id", "hour", F.lit(None).cast("long").alias("n"),
+                                       F.lit(None).cast("long").alias("e"), "exam_id", "sign")))
+    upto = (Window.partitionBy("device_id").orderBy("hour", F.col("exam_id").asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    looked = (rows.withColumn("cn", F.sum("n").over(upto)).withColumn("ce", F.sum("e").over(upto))
+              .filter(F.col("exam_id").isNotNull()))
+    full = looked.groupBy("exam_id").agg(
+        F.sum(F.col("sign") * F.coalesce(F.col("cn"), F.lit(0))).alias("n"),
+        F.sum(F.col("sign") * F.coalesce(F.col("ce"), F.lit(0))).alias("e"))
 
     # Partial edge hours: [a, h_lo) lies in hour h_lo - 1; [h_hi, t) lies in hour h_hi.
     edges = valid.select("exam_id", "device_id", "a_us", "t_us", "h_lo", "h_hi",
@@ -149,7 +165,7 @@ def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72)
                  .filter((F.col("ts_us") >= F.col("a_us")) & (F.col("ts_us") < F.col("t_us"))
                          & ((F.col("ts_us") < F.col("h_lo") * F.lit(hour_us))
                             | (F.col("ts_us") >= F.col("h_hi") * F.lit(hour_us))))
-                 .groupBy("exam_id").agg(F.count(F.lit(1)).alias("n"), F.sum("err").alias("e")))
+                 .groupBy("exam_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0)).alias("e")))
 
     parts = full.unionByName(edge_hits).groupBy("exam_id").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
     out = e.join(parts, "exam_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,13 +117,25 @@ def score_counts(scores: DataFrame, score: str = "p", label: str = "target") ->
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
 
 
+SINGLE_TASK_LIMIT = 200_000
+
+
 def running_counts(counts: DataFrame) -> DataFrame:
     """Cumulative positives and negatives at or above each threshold.
 
-    Distinct thresholds are range-partitioned in descending order and
-    checkpointed; each partition adds the totals of the partitions before it,
-    which the driver gets as one row per partition.
+    Up to ``SINGLE_TASK_LIMIT`` distinct thresholds (counted first) are summed
+    by one window. Beyond that they are range-partitioned in descending order
+    and checkpointed; each partition adds the totals of the partitions before
+    it, which the driver gets as one row per partition.
     """
+    if counts.limit(SINGLE_TASK_LIMIT + 1).count() <= SINGLE_TASK_LIMIT:
+        w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return counts.select("threshold", "pos", "neg", F.sum("pos").over(w).alias("cum_pos"),
+                             F.sum("neg").over(w).alias("cum_neg"))
+    return _running_counts_ranged(counts)
+
+
+def _running_counts_ranged(counts: DataFrame) -> DataFrame:
     spark: SparkSession = counts.sparkSession
     ship_package(spark)
     ordered = counts.repartitionByRange(F.col("threshold").desc()).sortWithinPartitions(

@@ -171,25 +171,27 @@ def load_all(spark: SparkSession, landing_dir: str, wh: Warehouse | None = None,
 def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "exams", "telemetry")) -> Warehouse:
     """The warehouse of a landing folder with the given feeds loaded.
 
-    Loads run once per application and landing folder; later calls reuse the
-    tables (a rerun would add nothing anyway).
+    Each feed loads once per application and landing folder; later calls
+    reuse the tables (a rerun would add nothing anyway). Exams need patients,
+    so asking for exams loads patients first.
     """
     wh = Warehouse.for_landing(spark, landing_dir)
-    marker = "loaded_" + "_".join(feeds)
-    if wh.exists("_load_marks") and marker in wh.version("_load_marks").meta:
+    marks = wh.version("_load_marks").meta if wh.exists("_load_marks") else {}
+    need = [f for f in ("patients", "exams", "telemetry")
+            if (f in feeds or (f == "patients" and "exams" in feeds)) and f"loaded_{f}" not in marks]
+    if not need:
         return wh
     run = LoadRun()
-    need = set(feeds)
-    if "exams" in need:
-        need.add("patients")
     if "patients" in need:
         load_patients(wh, read_feed(spark, landing_dir, "patient_feed"), run)
+    else:
+        run.loaded.add("patients")
     if "exams" in need:
         load_exams(wh, read_feed(spark, landing_dir, "exam_feed"), run)
     if "telemetry" in need:
         load_telemetry(wh, read_feed(spark, landing_dir, "telemetry_feed"), run)
     wh.ensure("_load_marks", _marks_schema())
-    wh.set_meta("_load_marks", {marker: run.run_id})
+    wh.set_meta("_load_marks", {f"loaded_{f}": run.run_id for f in need})
     return wh
 
 

@@ -66,9 +66,10 @@ def train_models(wh: Warehouse) -> dict:
     marker = f"{wh.model_path('candidates')}/_built_from_{stamp}"
     if not path_exists(wh.spark, marker):
         weights = weights_table(wh)
-        train = classify.with_weights(split.filter(F.col("split") == "train"), weights).cache()
-        total_w = train.agg(F.sum("weight")).first()[0]
-        lr = classify.fit_classifier(train, classify.logistic_regression(total_w))
+        train = classify.with_weights(split.filter(F.col("split") == "train"), weights)
+        stats = train.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()
+        train = train.repartition(classify.training_partitions(stats["n"])).cache()
+        lr = classify.fit_classifier(train, classify.logistic_regression(stats["w"]))
         rf = classify.fit_classifier(train, classify.random_forest())
         train.unpersist()
         lr.write().overwrite().save(paths["logistic_regression"])
