@@ -152,3 +152,22 @@ def test_stream_ingest_matches_batch_across_restarts(spark, scratch):
     loading.load_telemetry(bwh, spark.createDataFrame(rows, schemas.TELEMETRY_FEED), loading.LoadRun())
     cols = ["device_id", "timestamp", "cpu_utilization", "source_file", "line_no"]
     assert streamed.select(*cols).exceptAll(bwh.telemetry().select(*cols)).count() == 0
+
+
+def test_fact_filters_prune_dates_and_push_device(spark, scratch, landing):
+    wh = Warehouse(spark, f"{scratch}/prune")
+    loading.load_telemetry(wh, loading.read_feed(spark, landing, "telemetry_feed"), loading.LoadRun())
+    q = wh.telemetry_stored().filter((F.col("device_id") == "DEV-000001")
+                                     & F.col("reading_date").between(dt.date(2025, 1, 2), dt.date(2025, 1, 2)))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reading_date" in plan
+    assert "PushedFilters: [IsNotNull(device_id), EqualTo(device_id,DEV-000001)]" in plan
+    assert q.count() == 24
+
+
+def test_clustered_write_round_trip(spark, scratch, landing):
+    wh = Warehouse(spark, f"{scratch}/clustered")
+    loading.load_telemetry(wh, loading.read_feed(spark, landing, "telemetry_feed"), loading.LoadRun())
+    batch.write_clustered_telemetry(wh.telemetry(), f"{scratch}/clustered_out")
+    back = spark.read.parquet(f"{scratch}/clustered_out").select(*wh.telemetry().columns)
+    assert back.exceptAll(wh.telemetry()).count() == 0 and back.count() == wh.telemetry().count()
