@@ -53,7 +53,9 @@ DATED_ORDER = ["file_date", "source_file", "line_no"]
 def staged_feed(wh: Warehouse, spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """A feed stored by file date, so each replay step reads only its dates."""
     feed = read_feed(spark, landing_dir, table)
-    return wh.materialize(f"landed_{table}", lambda: feed.withColumn("file_date", file_date(F.col("source_file"))),
+    # Range-partitioned by file date first, so each date folder gets few files.
+    return wh.materialize(f"landed_{table}", lambda: feed.withColumn("file_date", file_date(F.col("source_file")))
+                          .repartitionByRange("file_date", "source_file", "line_no"),
                           [], partition_by=["file_date"], params={"landing": landing_dir})
 
 

@@ -52,14 +52,22 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+WAREHOUSE_SETTING = "echofleet.warehouse.dir"
+
+
 def run_folder(spark: SparkSession, landing_dir: str) -> str:
-    """Work folder of this application for one landing folder.
+    """Work folder for one landing folder.
 
-    Tables built from the same landing folder in the same application share
-    it, so a later job reuses what an earlier one loaded; another application
-    starts afresh.
+    With ``echofleet.warehouse.dir`` set, the folder lives there and persists
+    across applications, so daily runs append to the same warehouse. Without
+    it, the folder belongs to this application under the shared checkpoint
+    folder: jobs of one application share what earlier jobs loaded, and the
+    next application starts afresh.
     """
     digest = hashlib.sha1(os.path.abspath(landing_dir).encode("utf-8")).hexdigest()[:12]
+    root = spark.conf.get(WAREHOUSE_SETTING, None)
+    if root:
+        return f"{root.rstrip('/')}/{digest}"
     app = spark.sparkContext.applicationId
     return f"{shared_dir(spark)}/echofleet/{app}/{digest}"
 
