@@ -171,3 +171,39 @@ def test_clustered_write_round_trip(spark, scratch, landing):
     batch.write_clustered_telemetry(wh.telemetry(), f"{scratch}/clustered_out")
     back = spark.read.parquet(f"{scratch}/clustered_out").select(*wh.telemetry().columns)
     assert back.exceptAll(wh.telemetry()).count() == 0 and back.count() == wh.telemetry().count()
+
+
+def test_stream_rolling_equals_batch_on_ordered_input(spark, scratch, landing):
+    from echofleet.operators.rolling import rolling_features
+
+    wh = Warehouse(spark, f"{scratch}/stream_roll")
+    loading.load_telemetry(wh, loading.read_feed(spark, landing, "telemetry_feed"), loading.LoadRun())
+    stream_jobs.rolling_stream(spark, wh, threshold=-50.0)
+    streamed = {(r["source_file"], r["line_no"]): r for r in wh.read("stream_features").collect()}
+    assert not wh.exists("stream_late") or wh.read("stream_late").count() == 0
+    batch_rows = rolling_features(wh.telemetry()).collect()
+    assert len(streamed) == len(batch_rows)
+    for b in batch_rows:
+        s = streamed[(b["source_file"], b["line_no"])]
+        for c in ("cpu_roll_mean", "cpu_roll_std", "mem_roll_mean", "cpu_deviation", "error_roll_sum"):
+            assert (s[c] is None and b[c] is None) or abs(s[c] - b[c]) < 1e-9, c
+    scored = wh.read("stream_scored")
+    assert scored.count() == len(batch_rows)
+    # A restart with nothing new adds nothing.
+    stream_jobs.rolling_stream(spark, wh, threshold=-50.0)
+    assert wh.read("stream_scored").count() == len(batch_rows)
+
+
+def test_stream_routes_late_readings(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/stream_late_wh")
+    rows = [("DEV-000001", T0 + dt.timedelta(hours=h), 10.0 * h, 1.0, 0, 1, None,
+             "inbound/site_000/telemetry_20250102.csv", h + 2) for h in range(5)]
+    rows.append(("DEV-000001", T0 + dt.timedelta(hours=1, minutes=30), 99.0, 1.0, 0, 1, None,
+                 "inbound/site_000/telemetry_20250103.csv", 2))
+    loading.load_telemetry(wh, spark.createDataFrame(rows, schemas.TELEMETRY_FEED), loading.LoadRun())
+    stream_jobs.rolling_stream(spark, wh, threshold=0.0)
+    late = wh.read("stream_late").collect()
+    assert [(r["source_file"], r["line_no"], r["cpu_roll_mean"]) for r in late] == [
+        ("inbound/site_000/telemetry_20250103.csv", 2, None)]
+    means = [r["cpu_roll_mean"] for r in wh.read("stream_features").orderBy("timestamp").collect()]
+    assert means == [0.0, 5.0, 10.0, 15.0, 20.0]
