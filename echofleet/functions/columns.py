@@ -72,3 +72,18 @@ def follow_up_target(outcome_label: Column) -> Column:
 def rule_list(*checks: tuple[Column, str]) -> Column:
     """Array of the names of the rules whose condition is true, in order."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
+
+
+def percent_label(rate_pct: Column, places: int = 2) -> Column:
+    """A rate in percent as text, e.g. '17.62%'."""
+    return F.concat(F.format_number(rate_pct, places), F.lit("%"))
+
+
+def joined_names(names: Column, sep: str = ", ") -> Column:
+    """An array of names as one text."""
+    return F.array_join(names, sep)
+
+
+def default_source(source: Column) -> Column:
+    """Source label of a retrieved chunk; 'unknown' when missing."""
+    return F.coalesce(source, F.lit("unknown"))

@@ -233,3 +233,28 @@ def describe_all(df: DataFrame, skip: tuple[str, ...] = ("exam_timestamp",)) ->
     return types.join(out, "column_name", "inner").select(
         "column_name", "data_type", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
         "distinct", "top", "freq")
+
+
+def features_by_type(df: DataFrame, drop: tuple[str, ...] = ("exam_id", "patient_id")) -> tuple[list[str], list[str]]:
+    """Model inputs from the schema: text columns as categorical, numbers as
+    numeric, minus identifiers and any listed column."""
+    categorical, numeric = [], []
+    for f in df.schema.fields:
+        if f.name in drop:
+            continue
+        t = f.dataType.simpleString()
+        if t == "string":
+            categorical.append(f.name)
+        elif t in NUMERIC_TYPES or t.startswith("decimal"):
+            numeric.append(f.name)
+    return categorical, numeric
+
+
+def preview(df: DataFrame, key: list[str], n: int = 5) -> DataFrame:
+    """The first n rows in key order (a bounded top-n, not a full sort)."""
+    return df.orderBy(*key).limit(n)
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick the mapped columns, in mapping order, under their new names."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])

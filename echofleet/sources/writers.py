@@ -72,6 +72,24 @@ def read_landed_csv(spark: SparkSession, folder: str, schema: T.StructType, glob
     return joined.select(*out)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV with types inferred from the data; a missing path is an error.
+
+    For exploration only: loads bind declared schemas instead.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"missing input {path}")
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("nullValue", "NA").option("nanValue", "NaN").csv(path))
+
+
+def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed bulk load: columns bound by position, header line skipped, any
+    malformed line fails the load."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def _small(spark: SparkSession, headers: DataFrame, limit: int = 200_000) -> bool:
     """Broadcast the per-file header table only when its row count is checked small."""
     return headers.limit(limit + 1).count() <= limit
