@@ -136,3 +136,34 @@ def approx_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 1
 
 def quantile_column(value: float | None) -> Column:
     return F.lit(value).cast("double")
+
+
+def grouped_approx_percentiles(df: DataFrame, group_col: str, value_col: str, percentiles: list[float],
+                               names: list[str], accuracy: int = 10_000, exact_below: int = 10_000) -> DataFrame:
+    """Per-group percentiles in bounded memory, each an actual value of the group.
+
+    Large groups use ``percentile_approx`` sketches (rank error at most
+    n / accuracy). Groups with at most ``exact_below`` values take the value
+    at the rank nearest to (n - 1) p / 100 from their (group, value) counts,
+    since a sketch's rank rule can be half a rank further off, which matters
+    only when n is small. Values never decrease from one percentile to the
+    next.
+    """
+    vals = df.filter(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
+    approx = vals.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value_col, [p / 100.0 for p in percentiles], accuracy).alias("_a"))
+    small = approx.filter(F.col("_n") <= F.lit(exact_below)).select(group_col, "_n")
+    counts = vals.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")).join(small, group_col, "inner")
+    w = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    picks = []
+    for p, name in zip(percentiles, names):
+        k = F.floor((F.col("_n") - F.lit(1)).cast("double") * F.lit(p / 100.0) + F.lit(0.5))
+        picks.append(F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col(value_col).cast("double")))
+                     .alias(f"_{name}"))
+    exact = ranked.groupBy(group_col).agg(*picks)
+    groups = df.select(group_col).distinct()
+    out = groups.join(approx, group_col, "left").join(exact, group_col, "left")
+    return out.select(group_col, *[F.coalesce(F.col(f"_{n}"), F.col("_a")[i].cast("double")).alias(n)
+                                   for i, n in enumerate(names)])

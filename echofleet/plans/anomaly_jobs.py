@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofleet.functions.quantiles import approx_quantiles, exact_quantiles, grouped_exact_percentiles
+from echofleet.functions.quantiles import (approx_quantiles, exact_quantiles, grouped_approx_percentiles,
+                                           grouped_exact_percentiles)
 from echofleet.operators import anomaly, triage
 from echofleet.operators import isolation_forest as iforest
 from echofleet.operators.marts import device_uptime_stats as uptime_stats
@@ -176,11 +177,9 @@ def telemetry_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def approx_telemetry_percentiles(spark: SparkSession, landing_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per-device sketches (bounded memory per group) in one aggregate."""
+    """Per-device percentiles in bounded memory per device (sketches for busy devices)."""
     tel = _telemetry_wh(spark, landing_dir).telemetry()
-    got = tel.groupBy("device_id").agg(
-        F.percentile_approx("cpu_utilization", [p / 100.0 for p in PCTS], accuracy).alias("_p"))
-    return got.select("device_id", *[F.col("_p")[i].alias(n) for i, n in enumerate(PCT_NAMES)])
+    return grouped_approx_percentiles(tel, "device_id", "cpu_utilization", PCTS, PCT_NAMES, accuracy)
 
 
 # Isolation forest -------------------------------------------------------------

@@ -171,14 +171,16 @@ def load_all(spark: SparkSession, landing_dir: str, wh: Warehouse | None = None,
 def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "exams", "telemetry")) -> Warehouse:
     """The warehouse of a landing folder with the given feeds loaded.
 
-    Each feed loads once per application and landing folder; later calls
-    reuse the tables (a rerun would add nothing anyway). Exams need patients,
+    Each feed loads once per application and landing folder; later calls in
+    the same application reuse the tables (a rerun would add nothing anyway),
+    and a new application loads again, adding only newly landed lines. Exams need patients,
     so asking for exams loads patients first.
     """
     wh = Warehouse.for_landing(spark, landing_dir)
+    app = spark.sparkContext.applicationId
     marks = wh.version("_load_marks").meta if wh.exists("_load_marks") else {}
     need = [f for f in ("patients", "exams", "telemetry")
-            if (f in feeds or (f == "patients" and "exams" in feeds)) and f"loaded_{f}" not in marks]
+            if (f in feeds or (f == "patients" and "exams" in feeds)) and f"loaded_{f}_{app}" not in marks]
     if not need:
         return wh
     run = LoadRun()
@@ -191,7 +193,7 @@ def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "
     if "telemetry" in need:
         load_telemetry(wh, read_feed(spark, landing_dir, "telemetry_feed"), run)
     wh.ensure("_load_marks", _marks_schema())
-    wh.set_meta("_load_marks", {f"loaded_{f}": run.run_id for f in need})
+    wh.set_meta("_load_marks", {f"loaded_{f}_{app}": run.run_id for f in need})
     return wh
 
 

@@ -72,3 +72,22 @@ def test_approx_quantile_rank_error(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     t = approx_quantiles(df, "v", [0.05])[0]
     assert abs(t - 0.05 * 9999) <= 0.001 * 10000
+
+
+def test_grouped_approx_percentiles_nearest_rank(spark):
+    from echofleet.functions.quantiles import grouped_approx_percentiles
+
+    rng = np.random.default_rng(9)
+    big = [("big", float(v)) for v in rng.integers(0, 1000, 3000)]
+    rows = big + [("tiny", 1.0), ("tiny", 2.0), ("tiny", 4.0), ("tiny", 8.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r["g"]: r for r in grouped_approx_percentiles(df, "g", "v", [5.0, 50.0, 95.0], ["a", "b", "c"],
+                                                          exact_below=100).collect()}
+    assert (out["tiny"]["a"], out["tiny"]["b"], out["tiny"]["c"]) == (1.0, 4.0, 8.0)
+    xs = sorted(v for _, v in big)
+    for p, c in ((5, "a"), (50, "b"), (95, "c")):
+        v = out["big"][c]
+        lo, hi = xs.index(v), len(xs) - 1 - xs[::-1].index(v)
+        h = (len(xs) - 1) * p / 100
+        assert min(abs(lo - h), abs(hi - h)) <= 0.01 * len(xs) or lo <= h <= hi
+    assert out["none"]["b"] is None
