@@ -152,7 +152,7 @@ def grouped_approx_percentiles(df: DataFrame, group_col: str, value_col: str, pe
     vals = df.filter(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
     approx = vals.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value_col, [p / 100.0 for p in percentiles], accuracy).alias("_a"))
+        F.percentile_approx(value_col, [p / 100.0 for p in percentiles], accuracy).alias("_sketch"))
     small = approx.filter(F.col("_n") <= F.lit(exact_below)).select(group_col, "_n")
     counts = vals.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")).join(small, group_col, "inner")
     w = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -161,9 +161,9 @@ def grouped_approx_percentiles(df: DataFrame, group_col: str, value_col: str, pe
     for p, name in zip(percentiles, names):
         k = F.floor((F.col("_n") - F.lit(1)).cast("double") * F.lit(p / 100.0) + F.lit(0.5))
         picks.append(F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col(value_col).cast("double")))
-                     .alias(f"_{name}"))
+                     .alias(f"_exact_{name}"))
     exact = ranked.groupBy(group_col).agg(*picks)
     groups = df.select(group_col).distinct()
     out = groups.join(approx, group_col, "left").join(exact, group_col, "left")
-    return out.select(group_col, *[F.coalesce(F.col(f"_{n}"), F.col("_a")[i].cast("double")).alias(n)
+    return out.select(group_col, *[F.coalesce(F.col(f"_exact_{n}"), F.col("_sketch")[i].cast("double")).alias(n)
                                    for i, n in enumerate(names)])
