@@ -87,3 +87,10 @@ def joined_names(names: Column, sep: str = ", ") -> Column:
 def default_source(source: Column) -> Column:
     """Source label of a retrieved chunk; 'unknown' when missing."""
     return F.coalesce(source, F.lit("unknown"))
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, without any
+    time-zone conversion (the session zone does not matter)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echofleet.functions.columns import follow_up_target, pct_half_up
+from echofleet.functions.columns import follow_up_target, ntz_micros, pct_half_up
 
 FOLLOW_UP = "follow_up_required"
 
@@ -124,7 +124,7 @@ def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72)
     readings of just those hours.
     """
     hour_us = 3600 * 1_000_000
-    t_us = F.unix_micros(F.col("exam_timestamp").cast("timestamp"))
+    t_us = ntz_micros(F.col("exam_timestamp"))
     e = exams.select("exam_id", "device_id", "exam_timestamp",
                      F.col("image_quality_score").cast("double").alias("image_quality_score"),
                      t_us.alias("t_us"))
@@ -134,7 +134,7 @@ def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72)
           .withColumn("h_hi", F.floor(F.col("t_us") / F.lit(hour_us)).cast("long")))
     valid = e.filter(F.col("device_id").isNotNull() & F.col("t_us").isNotNull())
 
-    r = telemetry.select("device_id", F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
+    r = telemetry.select("device_id", ntz_micros(F.col("timestamp")).alias("ts_us"),
                          F.col("error_count").cast("long").alias("err"))
     r = r.withColumn("hour", F.floor(F.col("ts_us") / F.lit(hour_us)).cast("long"))
     hourly = r.groupBy("device_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0))

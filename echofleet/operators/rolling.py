@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from echofleet.functions.columns import ntz_micros
+
 ORDER = ["timestamp", "source_file", "line_no"]
 ROWS_PER_SEGMENT = 2_000_000
 BROADCAST_LIMIT = 500_000
@@ -32,7 +34,7 @@ def device_segments(df: DataFrame, key: str = "device_id", ts: str = "timestamp"
     Only devices above the threshold get segment widths; their number is at
     most rows / rows_per_segment and is counted before it is broadcast.
     """
-    t_us = F.unix_micros(F.col(ts).cast("timestamp"))
+    t_us = ntz_micros(F.col(ts))
     stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1"))
     heavy = stats.filter(F.col("_n") > F.lit(rows_per_segment))
     n_heavy = heavy.count()
