@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from echofleet.session import ship_package
 
-MODEL_PRIORITY = {"random_forest": 0, "logistic_regression": 1}
-
-
 def standin_probability() -> F.Column:
     """A fixed stand-in follow-up score from risk, age and exam id."""
     base = (F.when(F.col("risk_category") == "low", F.lit(15)).when(F.col("risk_category") == "medium", F.lit(30))

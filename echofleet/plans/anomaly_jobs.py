@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofleet.functions.quantiles import (approx_quantiles, exact_quantiles, grouped_approx_percentiles,
-                                           grouped_exact_percentiles)
+from echofleet.functions.quantiles import exact_quantiles, grouped_approx_percentiles, grouped_exact_percentiles
 from echofleet.operators import anomaly, triage
 from echofleet.operators import isolation_forest as iforest
 from echofleet.operators.marts import device_uptime_stats as uptime_stats
@@ -233,7 +232,3 @@ def device_level_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh.replace("device_outlier_top5", out.filter(F.col("anomaly_score").isNotNull())
                .orderBy("anomaly_score", "device_id").limit(5))
     return out
-
-
-def approx_quantile_threshold(scored: DataFrame, q: float) -> float:
-    return approx_quantiles(scored, "anomaly_score", [q])[0]

@@ -112,10 +112,6 @@ def evaluation(wh: Warehouse) -> DataFrame:
     return out
 
 
-def selected_name(wh: Warehouse) -> str:
-    return evaluation(wh).filter("selected").first()["model"]
-
-
 def save_selected(wh: Warehouse) -> str:
     """Save the winner under a name that includes its model name; overwrites."""
     best = wh.read("model_evaluation").filter("selected").first()["model"]

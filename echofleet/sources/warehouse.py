@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from echofleet import schemas
 from echofleet.session import run_folder
@@ -64,7 +63,3 @@ def _with_lines(schema):
 def _telemetry_storage():
     from pyspark.sql import types as T
     return T.StructType(list(schemas.FACT_TELEMETRY.fields) + [T.StructField("reading_date", T.DateType())])
-
-
-def reading_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("reading_date", F.to_date("timestamp"))
