@@ -443,6 +443,47 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, distance FROM (
 WHERE rank <= 4"""
 
 
+_DESCRIBE_NUMERIC = [("exam_id", "bigint"), ("patient_id", "bigint"), ("age", "int"),
+                     ("image_quality_score", "double"), ("target", "int")]
+_DESCRIBE_TEXT = ["sex", "risk_category", "device_id", "exam_type", "outcome_label"]
+
+
+def _describe_numeric(c: str, t: str) -> str:
+    x = f"CAST({c} AS DOUBLE)"
+    return (f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS count, avg({x}) AS mean, "
+            f"stddev_samp({x}) AS std, min({x}) AS min, quantile_cont({x}, 0.25) AS p25, "
+            f"quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, max({x}) AS max, "
+            f"CAST(NULL AS BIGINT) AS distinct, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq "
+            f"FROM modeling")
+
+
+def _describe_text(c: str) -> str:
+    top = f"(SELECT {c} AS v, count(*) AS n FROM modeling WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY n DESC, v LIMIT 1)"
+    return (f"SELECT '{c}', 'string', (SELECT count({c}) FROM modeling), NULL, NULL, NULL, NULL, NULL, NULL, NULL, "
+            f"(SELECT count(DISTINCT {c}) FROM modeling), (SELECT v FROM {top}), (SELECT n FROM {top})")
+
+
+DESCRIBE_ALL_SQL = _with(PATIENTS, EXAMS, MODELING) + "\nUNION ALL ".join(
+    [_describe_numeric(c, t) for c, t in _DESCRIBE_NUMERIC] + [_describe_text(c) for c in _DESCRIBE_TEXT])
+
+
+CLASSIFICATION_REPORT_SQL = _with(PATIENTS, EXAMS, MODELING, STANDIN) + """
+, per AS (
+  SELECT model, tp, fp, fn, tn, tp + fp + fn + tn AS total,
+         coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+         coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+         tp + fn AS s1, tn + fp AS s0
+  FROM cells),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0,
+             coalesce((tp + tn) / nullif(total, 0), 0) AS acc FROM per)
+SELECT model, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1_score, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT model, '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT model, 'accuracy', acc, acc, acc, CAST(total AS BIGINT) FROM f
+UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(total AS BIGINT) FROM f
+UNION ALL SELECT model, 'weighted avg', (p0 * s0 + p1 * s1) / total, (r0 * s0 + r1 * s1) / total,
+                 (f0 * s0 + f1 * s1) / total, CAST(total AS BIGINT) FROM f"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -459,6 +500,7 @@ def reference_sql() -> dict[str, str]:
         "resource_projection": RESOURCE_PROJECTION_SQL,
         "row_and_distinct_counts": ROW_AND_DISTINCT_COUNTS_SQL,
         "class_distribution": CLASS_DISTRIBUTION_SQL,
+        "describe_all": DESCRIBE_ALL_SQL,
         "null_counts": NULL_COUNTS_SQL,
         "feed_null_audit": FEED_NULL_AUDIT_SQL,
         "unique_key_check": UNIQUE_KEY_CHECK_SQL,
@@ -483,6 +525,7 @@ def reference_sql() -> dict[str, str]:
         "telemetry_percentiles": TELEMETRY_PERCENTILES_SQL,
         "binary_metrics": BINARY_METRICS_SQL,
         "confusion_matrix": CONFUSION_MATRIX_SQL,
+        "classification_report": CLASSIFICATION_REPORT_SQL,
         "select_best_model": SELECT_BEST_MODEL_SQL,
         "roc_auc": ROC_AUC_SQL,
         "roc_curve": ROC_CURVE_SQL,
