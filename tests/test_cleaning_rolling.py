@@ -110,3 +110,18 @@ def test_rolling_plan_one_exchange_one_window(spark):
     assert plan.count("Exchange") == 1
     assert plan.count("Window [") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_triage_rules_equal_when_devices_are_split(spark):
+    from echofleet.operators import triage
+
+    rows = _random_readings(900, seed=11)
+    rng = random.Random(5)
+    scored = spark.createDataFrame(
+        [(r[0], r[1], r[2], r[3], 1 if rng.random() < 0.3 else 0, r[6], rng.randint(0, 9)) for r in rows],
+        "device_id string, timestamp timestamp_ntz, source_file string, line_no int, anomaly_flag int, "
+        "error_count int, error_roll_sum bigint")
+    for fn in (triage.spike_episodes, triage.error_corroboration):
+        plain, split = fn(scored), fn(scored, rows_per_segment=30)
+        assert plain.count() > 0
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
