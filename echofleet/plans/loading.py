@@ -135,13 +135,15 @@ def load_telemetry(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
         if current is not None and current.segments and span["rows"]:
             held = wh.telemetry_stored().filter(F.col("reading_date").between(span["lo"], span["hi"]))
             rows = rows.join(held.select(*schemas.LINE_KEY), schemas.LINE_KEY, "left_anti")
+        # Ids are taken after the last shuffle, inside the task that writes the
+        # rows: a retried task renumbers only its own output.
+        rows = rows.withColumn("reading_date", F.to_date("timestamp")).repartitionByRange(
+            "reading_date", "device_id", "timestamp")
         rows = rows.select(
             (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("telemetry_id"),
             "device_id", "timestamp", "cpu_utilization", "memory_utilization", "error_count", "uptime_flag",
-            "uptime_seconds", "source_file", "line_no", _batch_ts(run).alias("loaded_at"),
-            F.to_date("timestamp").alias("reading_date"),
+            "uptime_seconds", "source_file", "line_no", _batch_ts(run).alias("loaded_at"), "reading_date",
         )
-        rows = rows.repartitionByRange("reading_date", "device_id", "timestamp")
         loaded, _ = _append_count(wh, FACT_TELEMETRY, rows, partition_by=["reading_date"],
                                   sort_by=["device_id", "timestamp"], track_max="telemetry_id")
     finally:
