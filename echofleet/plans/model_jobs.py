@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -58,24 +59,42 @@ def encoder(wh: Warehouse) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+_FITTED: dict[tuple[str, str], dict] = {}
+
+
 def train_models(wh: Warehouse) -> dict:
-    """Both pipelines, fitted on weighted training rows; cached per split version."""
+    """Both pipelines, fitted on weighted training rows; cached per split version.
+
+    Fitted pipelines are saved in the warehouse and kept in memory for the
+    rest of the application, so later jobs neither refit nor reload them.
+    """
     split = split_table(wh)
     stamp = str(wh.version("modeling_split").number)
+    key = (wh.root, stamp)
+    if key in _FITTED:
+        return _FITTED[key]
     paths = {m: wh.model_path(f"candidate_{m}") for m in MODELS}
     marker = f"{wh.model_path('candidates')}/_built_from_{stamp}"
-    if not path_exists(wh.spark, marker):
-        weights = weights_table(wh)
-        train = classify.with_weights(split.filter(F.col("split") == "train"), weights)
-        stats = train.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()
-        train = train.repartition(classify.training_partitions(stats["n"])).cache()
-        lr = classify.fit_classifier(train, classify.logistic_regression(stats["w"]))
-        rf = classify.fit_classifier(train, classify.random_forest())
-        train.unpersist()
-        lr.write().overwrite().save(paths["logistic_regression"])
-        rf.write().overwrite().save(paths["random_forest"])
-        wh.spark.createDataFrame([(stamp,)], "v string").write.mode("overwrite").parquet(marker)
-    return {m: PipelineModel.load(p) for m, p in paths.items()}
+    if path_exists(wh.spark, marker):
+        _FITTED[key] = {m: PipelineModel.load(p) for m, p in paths.items()}
+        return _FITTED[key]
+    weights = weights_table(wh)
+    train = classify.with_weights(split.filter(F.col("split") == "train"), weights)
+    stats = train.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()
+    cores = wh.spark.sparkContext.defaultParallelism
+    train = train.repartition(classify.training_partitions(stats["n"], cores)).cache()
+    # The regression runs many small iteration jobs; fitting the forest
+    # beside it uses the cores those jobs leave idle. Both fits are seeded.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr_fit = pool.submit(classify.fit_classifier, train, classify.logistic_regression(stats["w"]))
+        rf_fit = pool.submit(classify.fit_classifier, train, classify.random_forest())
+        fitted = {"logistic_regression": lr_fit.result(), "random_forest": rf_fit.result()}
+    train.unpersist()
+    for m, model in fitted.items():
+        model.write().overwrite().save(paths[m])
+    wh.spark.createDataFrame([(stamp,)], "v string").write.mode("overwrite").parquet(marker)
+    _FITTED[key] = fitted
+    return fitted
 
 
 def test_predictions(wh: Warehouse, models: dict) -> DataFrame:
