@@ -80,17 +80,34 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators with Python code (pandas UDFs, mapInPandas) are pickled by
     reference to their module, so executors must import ``echofleet``. The
-    package is zipped once per application and added with ``addPyFile``;
-    deployments that install the package on every node can skip this.
+    package is zipped in memory once per application, written to the shared
+    folder and added with ``addPyFile``; deployments that install the
+    package on every node can skip this.
     """
-    import shutil
+    import io
+    import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="echofleet-pkg-")
-    archive = shutil.make_archive(os.path.join(out_dir, "echofleet"), "zip", os.path.dirname(pkg_dir), "echofleet")
-    sc.addPyFile(archive)
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    target = f"{shared_dir(spark)}/echofleet/{app}/echofleet.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
