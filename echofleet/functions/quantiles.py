@@ -51,8 +51,14 @@ def grouped_exact_percentiles(df: DataFrame, group_col: str, value_col: str, per
         (F.col(f"_{n}_0") + F.col(f"_{n}_f") * (F.col(f"_{n}_1") - F.col(f"_{n}_0"))).alias(n) for n in names])
 
 
+def _sketch_accuracy(n: int, max_collect: int) -> int:
+    """Accuracy whose bracket (about 6 n / accuracy rows) fits ``max_collect``
+    after one or two rounds, within bounded sketch memory."""
+    return int(min(1_000_000, max(10_000, 8 * n // max(max_collect, 1))))
+
+
 def kth_run(vals: DataFrame, k: int, n: int, width: int = 2, max_collect: int = 100_000,
-            accuracy: int = 10_000) -> list[float]:
+            accuracy: int | None = None) -> list[float]:
     """Values at ranks k .. k + width - 1 (0-based, clipped to n) of column ``v``.
 
     Small inputs are ranked directly with a bounded top-k. Larger ones are
@@ -66,6 +72,7 @@ def kth_run(vals: DataFrame, k: int, n: int, width: int = 2, max_collect: int =
     if n <= max_collect:
         rows = vals.orderBy("v").offset(k).limit(last - k + 1).collect()
         return [r["v"] for r in rows]
+    accuracy = accuracy or _sketch_accuracy(n, max_collect)
     slack = 3.0 / accuracy
     q_lo = max(0.0, k / n - slack)
     q_hi = min(1.0, (last + 1) / n + slack)
@@ -86,9 +93,25 @@ def kth_run(vals: DataFrame, k: int, n: int, width: int = 2, max_collect: int =
     if lo is not None and hi is not None and lo == hi:
         return [lo] * (last - k + 1)
     if m >= n:
-        # No progress at this accuracy: refine the sketch.
-        return kth_run(vals, k, n, width, max_collect, accuracy * 10)
-    return kth_run(inside, k - below, m, width, max_collect, accuracy)
+        if accuracy < 10_000_000:
+            # No progress at this accuracy: refine the sketch.
+            return kth_run(vals, k, n, width, max_collect, accuracy * 10)
+        return _kth_by_value_counts(vals, k, last, max_collect)
+    return kth_run(inside, k - below, m, width, max_collect)
+
+
+def _kth_by_value_counts(vals: DataFrame, k: int, last: int, max_collect: int) -> list[float]:
+    """Ranks k..last from (value, count) pairs, for inputs made of few distinct values."""
+    pairs = vals.groupBy("v").count()
+    if pairs.limit(max_collect + 1).count() > max_collect:
+        raise RuntimeError("cannot bracket the requested rank within the collection bound")
+    out, seen = [], 0
+    for r in sorted(pairs.collect(), key=lambda r: r["v"]):
+        lo, seen = seen, seen + r["count"]
+        out += [r["v"]] * max(0, min(seen, last + 1) - max(lo, k))
+        if seen > last:
+            break
+    return out
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float], max_collect: int = 100_000) -> list[float | None]:

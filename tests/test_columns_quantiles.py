@@ -91,3 +91,10 @@ def test_grouped_approx_percentiles_nearest_rank(spark):
         h = (len(xs) - 1) * p / 100
         assert min(abs(lo - h), abs(hi - h)) <= 0.01 * len(xs) or lo <= h <= hi
     assert out["none"]["b"] is None
+
+
+def test_kth_run_heavy_ties(spark):
+    vals = [0.0] * 3000 + [1.0] * 2000
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    assert kth_run(df, 2999, 5000, 2, max_collect=50) == [0.0, 1.0]
+    assert math.isclose(exact_quantiles(df, "v", [0.5], max_collect=50)[0], 0.0)
