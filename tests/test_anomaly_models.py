@@ -1,3 +1,5 @@
+"""Anomaly scoring, the forest and classifier metrics on made-up rows."""
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Cleaning rules and per-device windows on small made-up readings and registrations."""
+
 import datetime as dt
 import random
 

@@ -1,3 +1,5 @@
+"""Column helpers and quantiles on made-up values."""
+
 import math
 import random
 

@@ -1,3 +1,5 @@
+"""Chunking and retrieval on made-up texts, questions and vectors."""
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Small readers and helpers on made-up files and rows."""
+
 import os
 
 import pytest
