@@ -77,8 +77,8 @@ def run_metrics(scored: DataFrame, summary: DataFrame) -> DataFrame:
         F.avg("anomaly_score").alias("mean_anomaly_score"),
         F.min("anomaly_score").alias("min_anomaly_score"),
         F.count_distinct("device_id").alias("n_devices"))
-    top = summary.agg(F.max("anomaly_rate_pct").alias("max_device_anomaly_rate_pct"))
-    return overall.crossJoin(top)
+    top = summary.agg(F.max("anomaly_rate_pct")).first()[0]
+    return overall.withColumn("max_device_anomaly_rate_pct", F.lit(top).cast("double"))
 
 
 def top_device(summary: DataFrame) -> DataFrame:

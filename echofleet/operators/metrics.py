@@ -38,10 +38,10 @@ def confusion_matrix(preds: DataFrame) -> DataFrame:
     """Four cells per model, zero cells included."""
     counts = preds.groupBy("model", F.col("target").alias("actual"), F.col("prediction").alias("predicted")).agg(
         F.count(F.lit(1)).alias("count"))
-    models = preds.select("model").distinct()
-    grid = models.crossJoin(preds.sparkSession.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)],
-                                                               "actual int, predicted int"))
-    # The grid has four rows per model.
+    cells = F.explode(F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"))
+                                for a in (0, 1) for p in (0, 1)]))
+    # Four cells per distinct model.
+    grid = preds.select("model").distinct().select("model", cells.alias("c")).select("model", "c.actual", "c.predicted")
     return grid.join(counts, ["model", "actual", "predicted"], "left").select(
         "model", "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
@@ -160,12 +160,13 @@ def _running_counts_ranged(counts: DataFrame) -> DataFrame:
 def roc_curve(scores: DataFrame, score: str = "p", label: str = "target") -> DataFrame:
     """(threshold, fpr, tpr) at each distinct score, plus (Infinity, 0, 0)."""
     run = running_counts(score_counts(scores, score, label))
-    totals = scores.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N"))
-    pts = run.crossJoin(totals).select(
-        "threshold", F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
-    start = totals.select(F.lit(float("inf")).alias("threshold"),
-                          F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+    totals = scores.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N")).first()
+    n_pos, n_neg = float(totals["P"]), float(totals["N"])
+    pts = run.select(
+        "threshold", F.try_divide(F.col("cum_neg").cast("double"), F.lit(n_neg)).alias("fpr"),
+        F.try_divide(F.col("cum_pos").cast("double"), F.lit(n_pos)).alias("tpr"))
+    start = scores.sparkSession.createDataFrame(
+        [(float("inf"), 0.0 if n_neg > 0 else None, 0.0 if n_pos > 0 else None)], "threshold double, fpr double, tpr double")
     return start.unionByName(pts)
 
 
