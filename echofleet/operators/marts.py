@@ -258,3 +258,17 @@ def preview(df: DataFrame, key: list[str], n: int = 5) -> DataFrame:
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Pick the mapped columns, in mapping order, under their new names."""
     return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def device_hourly_rollup(telemetry: DataFrame) -> DataFrame:
+    """Per device and clock hour: readings, mean CPU and memory, errors and
+    readings with the device down. A map-side combined aggregate, so a busy
+    device costs no more than a quiet one after the first stage."""
+    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+    return telemetry.groupBy("device_id", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("cpu_utilization").alias("avg_cpu_usage"),
+        F.avg("memory_utilization").alias("avg_memory_usage"),
+        F.sum(F.col("error_count").cast("long")).alias("total_errors"),
+        F.count_if(F.col("uptime_flag") == 0).alias("down_readings"),
+    )

@@ -484,6 +484,13 @@ UNION ALL SELECT model, 'weighted avg', (p0 * s0 + p1 * s1) / total, (r0 * s0 +
                  (f0 * s0 + f1 * s1) / total, CAST(total AS BIGINT) FROM f"""
 
 
+DEVICE_HOURLY_ROLLUP_SQL = _with(TELEMETRY) + """
+SELECT device_id, date_trunc('hour', "timestamp") AS hour_start, count(*) AS readings,
+       avg(cpu_utilization) AS avg_cpu_usage, avg(memory_utilization) AS avg_memory_usage,
+       CAST(sum(error_count) AS BIGINT) AS total_errors, count(CASE WHEN uptime_flag = 0 THEN 1 END) AS down_readings
+FROM telemetry GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -494,6 +501,7 @@ def reference_sql() -> dict[str, str]:
         "patient_features": PATIENT_FEATURES_SQL,
         "device_uptime_stats": DEVICE_UPTIME_STATS_SQL,
         "device_error_summary": DEVICE_ERROR_SUMMARY_SQL,
+        "device_hourly_rollup": DEVICE_HOURLY_ROLLUP_SQL,
         "exam_volume_by_day": EXAM_VOLUME_BY_DAY_SQL,
         "follow_up_rate_by_risk": FOLLOW_UP_RATE_BY_RISK_SQL,
         "errors_before_exam": ERRORS_BEFORE_EXAM_SQL,

@@ -43,6 +43,13 @@ def device_uptime_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
                           [FACT_TELEMETRY])
 
 
+def device_hourly_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored hourly per-device telemetry rollup for fleet dashboards."""
+    wh = loaded_warehouse(spark, landing_dir, ("telemetry",))
+    return wh.materialize("device_hourly_rollup", lambda: marts.device_hourly_rollup(wh.telemetry()),
+                          [FACT_TELEMETRY], sort_by=["hour_start", "device_id"])
+
+
 def _view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
