@@ -207,3 +207,38 @@ def test_stream_routes_late_readings(spark, scratch):
         ("inbound/site_000/telemetry_20250103.csv", 2, None)]
     means = [r["cpu_roll_mean"] for r in wh.read("stream_features").orderBy("timestamp").collect()]
     assert means == [0.0, 5.0, 10.0, 15.0, 20.0]
+
+
+def test_stream_exam_ingest_keeps_first_across_batches(spark, scratch):
+    landing = f"{scratch}/exam_stream"
+    wh = Warehouse(spark, f"{scratch}/exam_stream_wh")
+    ck = f"{scratch}/exam_stream_ck"
+    first = [EXAMS[0], EXAMS[2]]
+    later = [EXAMS[1], EXAMS[3]]  # a corrected line for exam 10 arrives in a later file
+    for i, part in enumerate([first, later]):
+        spark.createDataFrame(part, schemas.EXAM_FEED).coalesce(1).write.mode("overwrite").parquet(
+            f"{landing}/feed/file={i}")
+        stream = stream_jobs.feed_stream(spark, f"{landing}/feed", schemas.EXAM_FEED, max_files=1)
+        stream_jobs.ingest_exams(stream, wh, ck)
+    got = {r["exam_id"]: float(r["image_quality_score"]) for r in wh.exams().collect()}
+    assert got == {10: 0.5, 12: 0.7}
+    assert wh.read("quarantine_exams").count() == 1
+
+
+def test_describe_and_hourly_rollup(spark):
+    from echofleet.operators import marts
+
+    df = spark.createDataFrame([(1, 30, "M", 0.5), (2, 40, "F", None), (3, 50, "M", 0.7)],
+                               "exam_id long, age int, sex string, image_quality_score double")
+    rows = {r["column_name"]: r for r in marts.describe_all(df).collect()}
+    assert rows["age"]["p50"] == 40.0 and rows["age"]["std"] == 10.0 and rows["age"]["data_type"] == "int"
+    assert rows["image_quality_score"]["count"] == 2 and abs(rows["image_quality_score"]["p25"] - 0.55) < 1e-12
+    assert (rows["sex"]["distinct"], rows["sex"]["top"], rows["sex"]["freq"]) == (2, "M", 2)
+    tel = spark.createDataFrame(
+        [("D", T0 + dt.timedelta(minutes=m), 10.0 * m, 1.0, 1, 0 if m == 59 else 1) for m in (0, 30, 59, 60)],
+        "device_id string, timestamp timestamp_ntz, cpu_utilization double, memory_utilization double, "
+        "error_count int, uptime_flag int")
+    hours = {r["hour_start"]: r for r in marts.device_hourly_rollup(tel).collect()}
+    h0 = hours[T0]
+    assert (h0["readings"], h0["total_errors"], h0["down_readings"]) == (3, 3, 1)
+    assert abs(h0["avg_cpu_usage"] - (0 + 300 + 590) / 3) < 1e-9 and hours[T0 + dt.timedelta(hours=1)]["readings"] == 1
