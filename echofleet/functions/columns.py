@@ -21,10 +21,6 @@ def clip(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
     return out
 
 
-def fill_zero(c: Column) -> Column:
-    """Model inputs only: null and NaN become 0."""
-    return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))
-
 
 def round_half_even(c: Column, places: int = 2) -> Column:
     """NumPy-style rounding of a double: rint(x * 10^p) / 10^p."""
@@ -59,10 +55,6 @@ def device_slug(device_id: Column) -> Column:
     return F.replace(F.lower(device_id), F.lit("-"), F.lit(""))
 
 
-def text_key(c: Column) -> Column:
-    """A value rendered as text for key reports: decimal digits for integers."""
-    return c.cast("string")
-
 
 def follow_up_target(outcome_label: Column) -> Column:
     """1 when the outcome is exactly 'follow_up_required', else 0 (null included)."""

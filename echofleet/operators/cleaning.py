@@ -53,9 +53,6 @@ def check_telemetry(lines: DataFrame) -> DataFrame:
     return lines.withColumn("rules", rule_list(*checks))
 
 
-def passes(rules: Column) -> Column:
-    return F.size(rules) == 0
-
 
 def patient_predicate(age_range=(0, 120), max_sex=1, max_risk=10) -> Column:
     """True exactly when a patient line breaks no drop rule."""

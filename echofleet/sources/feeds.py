@@ -8,10 +8,8 @@ a line is (source_file, line_no).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from echofleet import schemas
-from echofleet.functions.columns import file_date
 from echofleet.sources.tables import path_exists
 
 
@@ -32,8 +30,4 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(schemas.LINE_KEY)
 
 
-def with_file_date(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("file_date", file_date(F.col("source_file")))
-
-
 ARRIVAL_ORDER = ["source_file", "line_no"]

@@ -126,13 +126,6 @@ class TableStore:
         df = self.spark.read.option("basePath", base).schema(full).parquet(f"{base}/seg={seg}")
         return df.select(*[f.name for f in schema.fields])
 
-    def read_segment(self, name: str, since: int | None = None) -> DataFrame:
-        """Rows added by the last version (nothing when it added no segment)."""
-        v = self.version(name)
-        if since is not None and since == v.number:
-            return self.spark.createDataFrame([], v.schema)
-        return self._segment_frame(name, v.segments[-1], v.schema)
-
     def _commit(self, name: str, version: Version) -> None:
         doc = {
             "segments": version.segments,
