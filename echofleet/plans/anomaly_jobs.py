@@ -151,7 +151,11 @@ def drilldown_kpis(spark: SparkSession, landing_dir: str, device: str = "DEV-000
 
 
 def escalation_tiers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return triage.escalation_tiers(_summary(_telemetry_wh(spark, landing_dir)))
+    """Action per device; the devices to escalate are also stored as the alert list."""
+    wh = _telemetry_wh(spark, landing_dir)
+    tiers = triage.escalation_tiers(_summary(wh))
+    wh.replace("alert_list", triage.alert_list(tiers))
+    return tiers
 
 
 def low_sample_flag(spark: SparkSession, landing_dir: str, min_readings: int = 24) -> DataFrame:
