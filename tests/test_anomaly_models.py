@@ -121,3 +121,16 @@ def test_one_hot_unseen_is_zero(spark):
     out = {r["exam_id"]: r["features"][:2] for r in classify.one_hot_table(test, enc).collect()}
     assert out == {3: [1.0, 0.0], 4: [0.0, 1.0], 5: [0.0, 0.0]}
     assert classify.one_hot_table(test, enc).first()["feature_names"][:2] == ["sex=a", "sex=b"]
+
+
+def test_runs_comparison_one_column_per_metric(spark):
+    import datetime as dt
+
+    from echofleet.plans.model_jobs import RUNS_SCHEMA, compare_runs
+
+    t = dt.datetime(2025, 4, 1)
+    runs = spark.createDataFrame([("a", "e", "lr", t, {"C": "1.0"}, {"f1_score": 0.3, "roc_auc": 0.6}),
+                                  ("b", "e", "rf", t, {"n": "200"}, {"f1_score": 0.4})], RUNS_SCHEMA)
+    out = {r["run_id"]: r for r in compare_runs(runs).collect()}
+    assert set(compare_runs(runs).columns) == {"run_id", "experiment", "run_name", "f1_score", "roc_auc"}
+    assert out["a"]["roc_auc"] == 0.6 and out["b"]["roc_auc"] is None and out["b"]["f1_score"] == 0.4
