@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echofleet.llm import exact_copies, repeated_lines, source_mixing
+from echofleet.llm import exact_copies, near_copies, repeated_lines, source_mixing
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training mix in which small sources weigh more than their size."""
     return source_mixing.mix_sources(_table(spark, sf_dir, "documents"))
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that are linked by a shingle similarity of 80% or more."""
+    return near_copies.similar_documents(_table(spark, sf_dir, "documents"))
