@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from echofleet.llm import exact_copies, near_copies, repeated_lines, source_mixing
+from echofleet.llm import decontamination, exact_copies, near_copies, repeated_lines, source_mixing
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -29,3 +30,12 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that are linked by a shingle similarity of 80% or more."""
     return near_copies.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    hits = decontamination.benchmark_hits(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return hits.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
