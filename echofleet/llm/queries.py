@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofleet.llm import decontamination, exact_copies, near_copies, repeated_lines, source_mixing
+from echofleet.llm import decontamination, exact_copies, language_id, near_copies, repeated_lines, source_mixing, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, from models of the labelled documents outside the held-out fifth."""
+    docs = _table(spark, sf_dir, "documents")
+    models = language_id.fit_languages(docs.filter(~language_id.held_out(F.col("doc_id"))))
+    return language_id.identify_languages(docs, models).withColumn("held_out", language_id.held_out(F.col("doc_id")))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labels outside the held-out fifth."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(~language_id.held_out(F.col("doc_id"))))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
