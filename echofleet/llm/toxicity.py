@@ -25,7 +25,7 @@ SUBWORDS = (3, 4, 5)
 #: Hash buckets that share a vector.
 BUCKETS = 1 << 18
 #: Labelled documents trained on at most.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 5000
 
 
 def _subwords(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,37 +86,41 @@ def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(label: np.ndarray, buckets: np.ndarray, shares: np.ndarray, sizes: np.ndarray, width: int = 8,
-          steps: int = 150, rate: float = 0.05, scale: float = 50.0, decay: float = 1e-5, seed: int = 5) -> ToxicityModel:
+          steps: int = 100, rate: float = 0.1, scale: float = 50.0, decay: float = 1e-5, seed: int = 5) -> ToxicityModel:
     """Fit embeddings and softmax together by Adam on the whole sample.
 
     ``scale`` multiplies the average, which would otherwise be tiny for a few
-    toxic words in a long text.
+    toxic words in a long text. With two classes, only the difference of their
+    softmax weights reaches the loss, so one slope serves both.
     """
     draw = np.random.default_rng(seed)
-    used, place = np.unique(buckets, return_inverse=True)
-    values = {"vectors": draw.normal(0, 0.1, (len(used), width)).astype(np.float32),
+    values = {"vectors": draw.normal(0, 0.1, (BUCKETS, width)).astype(np.float32),
               "weights": draw.normal(0, 0.5, (width, 2)).astype(np.float32), "bias": np.zeros(2, np.float32)}
+    values["vectors"][np.bincount(buckets, minlength=BUCKETS) == 0] = 0
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in values.items()}
-    owner = np.repeat(np.arange(len(label)), sizes)
-    share = shares * scale
-    target = np.stack([1 - label, label], 1)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    parts = [(slice(ends[i], ends[min(i + 250, len(label))]), np.repeat(np.arange(len(part := sizes[i : i + 250])), part), label[i : i + 250])
+             for i in range(0, len(label), 250)]
+    sides = np.array([-1, 1], np.float32)
     for step in range(1, steps + 1):
-        table = values["vectors"] @ values["weights"]
-        logits = np.stack([np.bincount(owner, share * table[place, c], len(label)) for c in (0, 1)], 1) + values["bias"]
-        chance = np.exp(logits - logits.max(1, keepdims=True))
-        error = (chance / chance.sum(1, keepdims=True) - target) / len(label)
-        pull = np.stack([np.bincount(place, share * error[owner, c], len(used)) for c in (0, 1)], 1)
-        slopes = {"vectors": pull @ values["weights"].T + decay * values["vectors"],
-                  "weights": values["vectors"].T @ pull, "bias": error.sum(0)}
+        towards = values["weights"] @ sides
+        table = scale * (values["vectors"] @ towards)
+        pull, lean = np.zeros(BUCKETS), 0.0
+        for span, owner, truth in parts:
+            own, share = buckets[span], shares[span]
+            margin = np.bincount(owner, share * table[own], len(truth)) + values["bias"] @ sides
+            error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - truth) / len(label)
+            pull += np.bincount(own, share * error[owner], BUCKETS)
+            lean += error.sum()
+        pull *= scale
+        slopes = {"vectors": pull[:, None] * towards + decay * values["vectors"],
+                  "weights": np.outer(pull @ values["vectors"], sides), "bias": lean * sides}
         for k, slope in slopes.items():
             mean, square = moments[k]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values[k] -= (rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    table = np.zeros(BUCKETS, np.float32)
-    both = values["vectors"] @ values["weights"]
-    table[used] = scale * (both[:, 1] - both[:, 0])
-    return ToxicityModel(table, float(values["bias"][1] - values["bias"][0]))
+    return ToxicityModel((scale * (values["vectors"] @ values["weights"] @ sides)).astype(np.float32), float(values["bias"] @ sides))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
