@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofleet.llm import decontamination, exact_copies, language_id, near_copies, repeated_lines, source_mixing, toxicity
+from echofleet.llm import (
+    decontamination,
+    exact_copies,
+    language_id,
+    near_copies,
+    repeated_lines,
+    repeated_passages,
+    source_mixing,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,3 +63,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.filter(~language_id.held_out(F.col("doc_id"))))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return repeated_passages.repeated_passages(_table(spark, sf_dir, "documents"))
