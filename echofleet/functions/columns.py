@@ -36,7 +36,8 @@ def pct_half_up(numerator: Column, denominator: Column, places: int = 2) -> Colu
     scale = 10 ** places
     k = numerator.cast("decimal(38,0)")
     n = denominator.cast("decimal(38,0)")
-    scaled = F.floor((F.lit(2 * 100 * scale).cast("decimal(38,0)") * k + n) / (F.lit(2).cast("decimal(38,0)") * n))
+    above, below = F.lit(2 * 100 * scale).cast("decimal(38,0)") * k + n, F.lit(2).cast("decimal(38,0)") * n
+    scaled = (above - above % below) / below  # an exact multiple, whatever places the quotient keeps
     return scaled.cast("double") / F.lit(float(scale))
 
 

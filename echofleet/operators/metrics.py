@@ -9,7 +9,6 @@ ranks all scores.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,8 +135,8 @@ def _running_counts_ranged(counts: DataFrame) -> DataFrame:
     spark: SparkSession = counts.sparkSession
     ship_package(spark)
     ordered = counts.repartitionByRange(F.col("threshold").desc()).sortWithinPartitions(
-        F.col("threshold").desc()).checkpoint(eager=True)
-    totals = ordered.groupBy(F.spark_partition_id().alias("pid")).agg(
+        F.col("threshold").desc()).withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ordered.groupBy("pid").agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()
     offsets, acc_p, acc_n = {}, 0, 0
     for r in sorted(totals, key=lambda r: r["pid"]):
@@ -146,8 +145,10 @@ def _running_counts_ranged(counts: DataFrame) -> DataFrame:
         acc_n += r["n"]
 
     def add(batches):
-        base_p, base_n = offsets.get(TaskContext.get().partitionId(), (0, 0))
+        base_p = base_n = None
         for b in batches:
+            if base_p is None and len(b):
+                base_p, base_n = offsets[int(b["pid"].iloc[0])]
             cp = b["pos"].cumsum() + base_p
             cn = b["neg"].cumsum() + base_n
             base_p, base_n = (int(cp.iloc[-1]), int(cn.iloc[-1])) if len(b) else (base_p, base_n)

@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from echofleet import schemas
 from echofleet.functions.columns import file_date
@@ -14,7 +15,7 @@ from echofleet.operators import cleaning
 from echofleet.plans import anomaly_jobs
 from echofleet.plans.loading import LoadRun, load_exams, load_patients, load_telemetry, loaded_warehouse
 from echofleet.session import run_folder
-from echofleet.sources.feeds import distinct_lines, read_feed
+from echofleet.sources.feeds import distinct_lines, landed_state, read_feed
 from echofleet.sources.warehouse import DIM_PATIENTS, FACT_EXAMS, FACT_TELEMETRY, Warehouse
 from echofleet.sources.writers import read_json_records, write_json_records
 
@@ -56,7 +57,7 @@ def staged_feed(wh: Warehouse, spark: SparkSession, landing_dir: str, table: str
     # Range-partitioned by file date first, so each date folder gets few files.
     return wh.materialize(f"landed_{table}", lambda: feed.withColumn("file_date", file_date(F.col("source_file")))
                           .repartitionByRange("file_date", "source_file", "line_no"),
-                          [], partition_by=["file_date"], params={"landing": landing_dir})
+                          [], partition_by=["file_date"], params={"files": landed_state(spark, landing_dir, table)})
 
 
 def _added_per_date(df: DataFrame, name: str) -> DataFrame:
@@ -129,9 +130,11 @@ def _upsert(spark: SparkSession, landing_dir: str, name: str, table: str, key: s
     wh = Warehouse(spark, f"{run_folder(spark, landing_dir)}/upserts")
     lines = distinct_lines(read_feed(spark, landing_dir, table)).withColumn("file_date", file_date(F.col("source_file")))
     valid = shape(cleaning.valid(check(lines)))
-    dates = sorted(r["file_date"] for r in valid.select("file_date").distinct().collect())
-    applied = set(wh.version(name).meta.get("applied", [])) if wh.exists(name) else set()
-    pending = [d for d in dates if str(d) not in applied]
+    # Progress is kept per landed file, so a file that lands late for a finished date is applied too.
+    done = f"{name}_files"
+    wh.ensure(done, T.StructType([T.StructField("source_file", T.StringType())]))
+    valid = valid.join(wh.read(done), "source_file", "left_anti")
+    pending = sorted(r["file_date"] for r in valid.select("file_date").distinct().collect())
     for i in range(0, len(pending), days_per_step):
         step = pending[i:i + days_per_step]
         wh.replace(f"stg_{name}", cleaning.keep_last(valid.filter(F.col("file_date").isin(step)), key, DATED_ORDER))
@@ -139,8 +142,9 @@ def _upsert(spark: SparkSession, landing_dir: str, name: str, table: str, key: s
         target = wh.read(name) if wh.exists(name) else staged.limit(0)
         merged = upsert_latest(target, staged, key, DATED_ORDER)
         # The merged version is written beside the current one and committed atomically.
-        wh.replace(name, merged, meta={"applied": sorted(applied | {str(d) for d in step})})
-        applied |= {str(d) for d in step}
+        # A stop before the files are noted repeats the merge, which changes nothing.
+        wh.replace(name, merged)
+        wh.append(done, valid.filter(F.col("file_date").isin(step)).select("source_file").distinct())
     return wh.read(name) if wh.exists(name) else valid.limit(0)
 
 
@@ -176,8 +180,9 @@ def write_clustered_telemetry(df: DataFrame, path: str) -> None:
 
 
 def write_clustered_exams(df: DataFrame, path: str, table: str, buckets: int = 16) -> None:
-    """Bucketed by patient and sorted by exam time, for patient-keyed joins and reads."""
-    (df.write.mode("overwrite").bucketBy(buckets, "patient_id").sortBy("exam_timestamp")
+    """Bucketed by patient; within a bucket each patient's exams lie together in time order."""
+    (df.repartition(buckets, "patient_id").write.mode("overwrite").bucketBy(buckets, "patient_id")
+     .sortBy("patient_id", "exam_timestamp")
      .option("path", path).saveAsTable(table))
 
 
@@ -199,8 +204,6 @@ def clustered_exams(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def feed_json_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Loaded patients written as JSON records and read back with the same schema."""
-    from pyspark.sql import types as T
-
     wh = loaded_warehouse(spark, landing_dir, ("patients",))
     rows = wh.patients().select("patient_id", "age", "sex", "risk_category")
     schema = T.StructType([f for f in schemas.DIM_PATIENTS.fields if f.name != "created_at"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from echofleet import schemas
 from echofleet.operators import cleaning
-from echofleet.sources.feeds import distinct_lines, read_feed
+from echofleet.sources.feeds import distinct_lines, landed_state, read_feed
 from echofleet.sources.warehouse import DIM_PATIENTS, FACT_EXAMS, FACT_TELEMETRY, Warehouse
 
 
@@ -173,16 +173,16 @@ def load_all(spark: SparkSession, landing_dir: str, wh: Warehouse | None = None,
 def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "exams", "telemetry")) -> Warehouse:
     """The warehouse of a landing folder with the given feeds loaded.
 
-    Each feed loads once per application and landing folder; later calls in
-    the same application reuse the tables (a rerun would add nothing anyway),
-    and a new application loads again, adding only newly landed lines. Exams need patients,
-    so asking for exams loads patients first.
+    A feed loads again whenever its landed files have changed since its last
+    load, and adds only lines that are new. Exams need patients, so asking for
+    exams loads patients first.
     """
     wh = Warehouse.for_landing(spark, landing_dir)
-    app = spark.sparkContext.applicationId
+    tables = {"patients": "patient_feed", "exams": "exam_feed", "telemetry": "telemetry_feed"}
+    states = {f: landed_state(spark, landing_dir, t) for f, t in tables.items()
+              if f in feeds or (f == "patients" and "exams" in feeds)}
     marks = wh.version("_load_marks").meta if wh.exists("_load_marks") else {}
-    need = [f for f in ("patients", "exams", "telemetry")
-            if (f in feeds or (f == "patients" and "exams" in feeds)) and f"loaded_{f}_{app}" not in marks]
+    need = [f for f, state in states.items() if marks.get(f"loaded_{f}") != state]
     if not need:
         return wh
     run = LoadRun()
@@ -195,7 +195,7 @@ def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "
     if "telemetry" in need:
         load_telemetry(wh, read_feed(spark, landing_dir, "telemetry_feed"), run)
     wh.ensure("_load_marks", _marks_schema())
-    wh.set_meta("_load_marks", {f"loaded_{f}_{app}": run.run_id for f in need})
+    wh.set_meta("_load_marks", {f"loaded_{f}": states[f] for f in need})
     return wh
 
 

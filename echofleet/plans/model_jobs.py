@@ -141,11 +141,11 @@ def save_selected(wh: Warehouse) -> str:
 
 
 def find_saved_model(wh: Warehouse) -> tuple[str, PipelineModel]:
-    """The saved follow-up model; an error when none exists."""
-    for m in MODELS:
-        name = f"followup_{m}"
-        if path_exists(wh.spark, f"{wh.model_path(name)}/metadata"):
-            return name, PipelineModel.load(wh.model_path(name))
+    """The saved model that the last evaluation selected; an error when none exists."""
+    best = wh.read("model_evaluation").filter("selected").first() if wh.exists("model_evaluation") else None
+    name = f"followup_{best['model']}" if best else ""
+    if best and path_exists(wh.spark, f"{wh.model_path(name)}/metadata"):
+        return name, PipelineModel.load(wh.model_path(name))
     raise FileNotFoundError(f"no saved follow-up model under {wh.model_path('')}")
 
 

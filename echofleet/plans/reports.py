@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from echofleet.operators import marts, quality
 from echofleet.plans.loading import loaded_warehouse
-from echofleet.sources.feeds import distinct_lines, read_feed
+from echofleet.sources.feeds import distinct_lines, landed_state, read_feed
 from echofleet.sources.warehouse import DIM_PATIENTS, FACT_EXAMS, FACT_TELEMETRY, Warehouse
 from echofleet.sources.writers import write_single_csv
 
@@ -134,7 +134,7 @@ def constraint_check(spark: SparkSession, landing_dir: str) -> DataFrame:
         out = out.unionByName(p)
     # Stored by the accepted flag: accepted and rejected lines land in separate folders.
     stored = wh.materialize("constraint_check", lambda: out, [], partition_by=["accepted"],
-                            params={"landing": landing_dir})
+                            params={"files": landed_state(spark, landing_dir, *FEED_NAMES)})
     return stored.select("table_name", "source_file", "line_no", "accepted", "violations")
 
 

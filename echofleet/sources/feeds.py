@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from echofleet import schemas
-from echofleet.sources.tables import path_exists
+from echofleet.sources.tables import files_state, path_exists
 
 
 def feed_path(landing_dir: str, name: str) -> str:
@@ -25,6 +25,11 @@ def read_feed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.FEEDS[name]).parquet(path)
 
 
+def landed_state(spark: SparkSession, landing_dir: str, *names: str) -> str:
+    """Changes whenever a file of one of the feeds lands, changes or goes."""
+    return " ".join(files_state(spark, feed_path(landing_dir, n)) for n in names)
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Each (source_file, line_no) once; copies of a line carry equal values."""
     return feed.dropDuplicates(schemas.LINE_KEY)

@@ -10,6 +10,7 @@ readable until the new entry lands. Parquet on its own has no such commit.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass, field
@@ -37,6 +38,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under a path."""
+    fs, hpath = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
     """Create a small text file; False when it exists and overwrite is off."""
     fs, hpath = _fs(spark, path)
