@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from echofleet.operators import retrieval
+from echofleet.operators import retrieval, search
 from echofleet.operators.chunking import chunk_text
 
 
@@ -18,6 +18,19 @@ def test_chunker_edges():
     assert all(len(c) <= 800 for c in chunks)
 
 
+def test_chunks_by_hand():
+    # A chunk holds 12 characters, of which the next one repeats up to 4.
+    cut = lambda text: chunk_text(text, size=12, overlap=4)
+    assert cut("one\n## two two\n## six") == ["one", "## two two", "## six"]
+    assert cut("one\n### two\n### six") == ["one\n### two", "### six"]
+    assert cut("aaaa\n\nbbbb\n\ncccc") == ["aaaa\n\nbbbb", "cccc"]
+    assert cut("aaaa\nbb\ncc\ndddd") == ["aaaa\nbb\ncc", "cc\ndddd"]
+    assert cut("aa bb cc dd ee ff") == ["aa bb cc dd", "dd ee ff"]
+    assert cut("a " + "x" * 20 + " b") == ["a", "x" * 20, "b"]
+    # The heading's long section is cut at its words, and nothing of it is repeated after it.
+    assert cut("\n## aaaa bbbb cccc\n## dd") == ["## aaaa", "bbbb cccc", "## dd"]
+
+
 def test_chunker_overlap_and_order():
     text = "\n".join(f"line {i:03d} " + "w" * 60 for i in range(60))
     chunks = chunk_text(text)
@@ -58,7 +71,7 @@ def test_knn_matches_brute_force_and_ties(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     valid = retrieval.valid_vectors(df)
     assert valid.count() == 120
-    hits = retrieval.nearest(valid, valid.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True, batch=50)
+    hits = search.nearest(valid, valid.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True, block=50)
     got = {}
     for r in hits.orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["hit_id"])
@@ -68,7 +81,7 @@ def test_knn_matches_brute_force_and_ties(spark):
 
 def test_knn_fewer_rows_than_k(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<float>")
-    hits = retrieval.nearest(df, df.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True)
+    hits = search.nearest(df, df.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True)
     assert hits.filter("query_id = 1").orderBy("rank").select("hit_id").collect() == [(2,), (3,)]
 
 
@@ -77,13 +90,29 @@ def test_ivf_recall(spark):
     centers = rng.normal(size=(10, 16)) * 4
     vecs = np.vstack([c + rng.normal(size=(40, 16)) for c in centers])
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "vec_id long, embedding array<float>")
-    exact = retrieval.nearest(df, df.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True)
-    cells, probes = retrieval.ivf_index(df)
-    approx = retrieval.nearest(cells, cells.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True, probes=probes)
+    exact = search.nearest(df, df.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True)
+    index = search.CellIndex(df)
+    approx = search.nearest(index.rows, index.visits(df.withColumnRenamed("vec_id", "query_id")), 4, exclude_self=True)
     recall = exact.join(approx, ["query_id", "hit_id"]).count() / exact.count()
     assert recall >= 0.9
 
 
+def test_ties_beyond_any_candidate_list(spark):
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(101, 301)] + [(i, [1.0, 2.0]) for i in range(1, 5)],
+                               "vec_id long, embedding array<float>")
+    hits = search.nearest(df, df.withColumnRenamed("vec_id", "query_id"), 4, exclude_self=True, block=60)
+    got = {r["query_id"]: r["ids"] for r in hits.groupBy("query_id").agg(F.sort_array(F.collect_list("hit_id")).alias("ids")).collect()}
+    assert len(got) == 204 and got[150] == [1, 2, 3, 4] and got[2] == [1, 3, 4, 101]
+
+
+def test_an_outlier_finds_neighbours_through_the_index(spark):
+    df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [0.1, 0.0]), (3, [0.0, 0.1]), (4, [0.1, 0.1]), (5, [90.0, 90.0])],
+                               "vec_id long, embedding array<float>")
+    index = search.CellIndex(df, share=0.1)
+    hits = search.nearest(index.rows, index.visits(df.withColumnRenamed("vec_id", "query_id")), 4, exclude_self=True)
+    assert hits.groupBy("query_id").count().filter("count = 4").count() == 5
+
+
 def test_lexical_matches_brute_force(spark):
     chunks = pd.DataFrame({"source": ["b.md", "a.md", "a.md", "c.md", "c.md"], "chunk_no": [0, 0, 1, 0, 1],
                            "text": ["Probe gel", "probe GEL cable", "nothing here", "cable", "Gel gel gel"]})
