@@ -5,8 +5,13 @@ the word position whose eight-word hash is the lowest of sixteen in a row.
 The choice depends on the words alone, so every copy of a passage keeps the
 same suffixes, and any passage of 50 words has one that still covers 35 of
 them. Suffixes whose first 35 words occur in one document only are dropped by
-hash. The rest are sorted as text; neighbours are compared and their match is
-extended to the right and left. Overlapping matches of a document merge.
+hash. The rest are sorted by that hash and the words that follow; neighbours
+are compared and their match is extended to the right and left. Overlapping
+matches of a document merge.
+
+The sort is split by range, so a passage that very many documents share is no
+single task's work. Rows at the borders of the ranges are compared once more
+among themselves.
 """
 
 from __future__ import annotations
@@ -28,8 +33,9 @@ LEAST_WORDS = 50
 SEED, RIVALS = 8, 16
 #: Words that every copy of a reported passage shares from its first minimiser on.
 SURE = LEAST_WORDS - RIVALS + 1
-#: Words of a suffix that are compared.
-REACH = LEAST_WORDS + RIVALS
+#: Columns of a suffix: its document, the hash of its first words, its position, the words after those and, in
+#: reverse, before it. ``RIVALS`` words on each side are enough: a longer match has its next minimiser within them.
+SUFFIX = "who long, head long, at int, after binary, before binary"
 
 
 def _slide(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -67,26 +73,24 @@ def _suffix_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of the chosen suffixes, and the words before them in reverse."""
+    """The chosen suffixes of every row."""
     for batch in batches:
         chosen = batch.column("chosen").to_pylist()
         for words in words_of(batch.column("text"), NOT_SPACE):
-            columns: tuple[list, ...] = ([], [], [], [])
-            for k, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                own = [words.data[s:e].tobytes() for s, e in zip(words.starts[a:b].tolist(), words.ends[a:b].tolist())]
-                for head, at in ((c["head"], c["at"]) for c in chosen[words.first + k]):
-                    for column, value in zip(columns, (words.first + k, head, at, b" ".join(own[at : at + REACH]) + b" ")):
-                        column.append(value)
-            before = []
-            yield_rows = pa.array(columns[0], pa.int64())
-            for k, at in zip(columns[0], columns[2]):
-                a = words.bounds[k - words.first]
-                span = range(int(a) + at - 1, int(a) + max(0, at - RIVALS) - 1, -1)
-                before.append(b"".join(words.data[words.starts[i] : words.ends[i]].tobytes() + b" " for i in span))
+            rows, heads, places, after, before = [], [], [], [], []
+            for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()), words.first):
+                own = [words.data[s:e].tobytes() + b" " for s, e in zip(words.starts[a:b].tolist(), words.ends[a:b].tolist())]
+                for at, head in ((c["at"], c["head"]) for c in chosen[k]):
+                    rows.append(k)
+                    heads.append(head)
+                    places.append(at)
+                    after.append(b"".join(own[at + SURE : at + SURE + RIVALS]))
+                    before.append(b"".join(reversed(own[max(0, at - RIVALS) : at])))
+            rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(yield_rows), batch.column("who").take(yield_rows), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.binary()), pa.array(before, pa.binary())],
-                ["doc_id", "who", "head", "at", "suffix", "before"])
+                [batch.column("doc_id").take(rows), batch.column("who").take(rows), pa.array(heads, pa.int64()),
+                 pa.array(places, pa.int32()), pa.array(after, pa.binary()), pa.array(before, pa.binary())],
+                ["doc_id", "who", "head", "at", "after", "before"])
 
 
 def _shared_words(a: bytes, b: bytes) -> int:
@@ -102,28 +106,42 @@ def _shared_words(a: bytes, b: bytes) -> int:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match each suffix, in sorted order, with the nearest one before it that is another document's."""
-    last = other = None  # the row before, and the nearest before that of yet another document
+    """Match each suffix, in sorted order, with the nearest one before it that is another document's.
+
+    Matches come as doc_id, who, start, end and other_id. Suffixes that may
+    have their neighbour in another task come too, with all their columns.
+    """
+    names = ("doc_id", "who", "head", "at", "after", "before")
+    last = other = first_head = ids = None  # the row before, and the nearest before that of yet another document
+
+    def table(matches: list[tuple], border: list[tuple]) -> pa.RecordBatch:
+        rows = [(d, w, s, e, o, None, None, None, None) for d, w, s, e, o in matches] + [(d, w, None, None, None, *rest) for d, w, *rest in border]
+        kinds = (ids, pa.int64(), pa.int32(), pa.int32(), ids, pa.int64(), pa.int32(), pa.binary(), pa.binary())
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                          ["doc_id", "who", "start", "end", "other_id", *names[2:]])
+
     for batch in batches:
-        out: list[tuple] = []
-        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "who", "head", "at", "suffix", "before"))):
-            doc, who, head, at, suffix, before = row
-            if last is not None and last[2] != head:
+        matches, border, ids = [], [], batch.column("doc_id").type
+        for row in zip(*(batch.column(c).to_pylist() for c in names)):
+            doc, who, head, at, after, before = row
+            if last is None:
+                first_head = head
+            elif last[2] != head:
                 last = other = None
             near = last if last is not None and last[1] != who else other
-            out.append((doc, who, at, at + SURE, None))
             if near is not None:
-                right, left = _shared_words(suffix, near[4]), _shared_words(before, near[5])
-                out.append((doc, who, at - left, at + right, near[0]))
-                out.append((near[0], near[1], near[3] - left, near[3] + right, doc))
+                right, left = SURE + _shared_words(after, near[4]), _shared_words(before, near[5])
+                matches.append((doc, who, at - left, at + right, near[0]))
+                matches.append((near[0], near[1], near[3] - left, near[3] + right, doc))
+            elif head == first_head:
+                border.append(row)
             if last is not None and last[1] != who:
                 other = last
             last = row
-        columns = list(zip(*out)) or [[]] * 5
-        ids = batch.column("doc_id").type
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (ids, pa.int64(), pa.int32(), pa.int32(), ids))],
-            ["doc_id", "who", "start", "end", "other_id"])
+        yield table(matches, border)
+    if last is not None:
+        yield table([], [row for row in (other, last) if row is not None])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,18 +155,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("who"), F.col(text_col).alias("text"))
-    head = Window.partitionBy("head")
-    chosen = (
-        rows.select("who", "text").mapInArrow(_suffix_marks, "head long, who long, at int")
-        .withColumn("low", F.min("who").over(head)).withColumn("high", F.max("who").over(head)).filter("low != high")
-        .groupBy("who").agg(F.sort_array(F.collect_set(F.struct("at", "head"))).alias("chosen"))
-    )
-    texts = rows.join(stored(chosen, "suffix-places"), "who").select("doc_id", "who", "text", "chosen")
-    matches = (
-        texts.mapInArrow(_suffixes, f"doc_id {kind}, who long, head long, at int, suffix binary, before binary")
-        .repartition("head").sortWithinPartitions("head", "suffix", "who", "at")
-        .mapInArrow(_compare, f"doc_id {kind}, who long, start int, end int, other_id {kind}")
-    )
+    marks = stored(rows.select("who", "text").mapInArrow(_suffix_marks, "head long, who long, at int"), "suffix-marks")
+    shared = marks.groupBy("head").agg(F.min("who").alias("low"), F.max("who").alias("high")).filter("low != high").select("head")
+    chosen = marks.join(stored(shared, "shared-heads"), "head", "left_semi").groupBy("who").agg(
+        F.sort_array(F.collect_set(F.struct("at", "head"))).alias("chosen"))
+    suffixes = stored(rows.join(chosen, "who").select("doc_id", "who", "text", "chosen")
+                      .mapInArrow(_suffixes, f"doc_id {kind}, {SUFFIX}"), "suffixes")
+    order = ["head", "after", "before", "who", "at"]
+    found = f"doc_id {kind}, who long, start int, end int, other_id {kind}, head long, at int, after binary, before binary"
+    compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, found), "matches")
+    border = compared.filter("head is not null").select(suffixes.columns).repartition(1).sortWithinPartitions(*order)
+    matches = compared.unionByName(border.mapInArrow(_compare, found)).filter("start is not null")
     # Keep one row per start before the spans of a document meet.
     spans = matches.groupBy("doc_id", "who", "start").agg(F.max("end").alias("end"), F.min("other_id").alias("other_id"))
     order = Window.partitionBy("who").orderBy("start")

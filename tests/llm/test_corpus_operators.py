@@ -117,13 +117,21 @@ def test_repeated_lines_keep_the_first(docs, rows):
     assert got[0].text is None and len(got) == len(rows)
 
 
-def test_shared_passages(docs, rows):
+@pytest.mark.parametrize("tasks", [4, 60])
+def test_shared_passages(spark, docs, rows, tasks):
     owners = defaultdict(set)
     for i, text, *_ in rows:
         w = _tokens(text)
         for j in range(len(w) - 49):
             owners[tuple(w[j : j + 50])].add(i)
-    got = repeated_passages.repeated_passages(docs).collect()
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:  # with many tasks, copies of a passage are sorted in different ones
+        spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = repeated_passages.repeated_passages(docs).collect()
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
     assert {r.doc_id for r in got} == {i for g in owners.values() if len(g) > 1 for i in g}
     assert all((r.start_word, r.end_word) == (50, 110) for r in got if 30 <= r.doc_id < 36)
 
