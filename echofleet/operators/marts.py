@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofleet.functions.columns import follow_up_target, ntz_micros, pct_half_up
+from echofleet.functions.quantiles import exact_quantiles
 
 FOLLOW_UP = "follow_up_required"
 
@@ -183,12 +184,10 @@ def describe_all(df: DataFrame, skip: tuple[str, ...] = ("exam_timestamp",)) ->
     """One profile row per column: moments and exact quartiles for numbers,
     distinct count and most frequent value for text.
 
-    Quartiles interpolate linearly between order statistics. They come from a
-    per-(column, value) count table ranked per column, so no single task holds
-    the raw values of a column.
+    Quartiles interpolate linearly between order statistics. They are searched
+    by rank and the most frequent value is a plain aggregate, so no single task
+    holds or sorts the values of a column.
     """
-    from echofleet.functions.quantiles import grouped_exact_percentiles
-
     cols = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in skip]
     num = [c for c, t in cols if t in NUMERIC_TYPES or t.startswith("decimal")]
     txt = [c for c, t in cols if c not in num]
@@ -203,10 +202,9 @@ def describe_all(df: DataFrame, skip: tuple[str, ...] = ("exam_timestamp",)) ->
             F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
             for c in num])).alias("s")
         moments = stats.select(stack).select("s.*")
-        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                      F.col(c).cast("double").alias("v")) for c in num])).alias("s")
-                         ).select("s.*")
-        quart = grouped_exact_percentiles(long, "column_name", "v", [25.0, 50.0, 75.0], ["p25", "p50", "p75"])
+        quart = df.sparkSession.createDataFrame(
+            [(c, *exact_quantiles(df, c, [0.25, 0.5, 0.75])) for c in num],
+            "column_name string, p25 double, p50 double, p75 double")
         rows.append(moments.join(quart, "column_name", "left").select(
             "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
             F.lit(None).cast("long").alias("distinct"), F.lit(None).cast("string").alias("top"),
@@ -216,9 +214,8 @@ def describe_all(df: DataFrame, skip: tuple[str, ...] = ("exam_timestamp",)) ->
                                                       F.col(c).cast("string").alias("v")) for c in txt])).alias("s")
                          ).select("s.*")
         counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("v").asc())
-        top = (counts.withColumn("rk", F.row_number().over(w)).filter("rk = 1")
-               .select("column_name", F.col("v").alias("top"), F.col("n").alias("freq")))
+        top = (counts.groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("less"), "v")).alias("first"))
+               .select("column_name", F.col("first.v").alias("top"), (-F.col("first.less")).alias("freq")))
         per = counts.groupBy("column_name").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"))
         present = df.sparkSession.createDataFrame([(c,) for c in txt], "column_name string")
         t = present.join(per, "column_name", "left").join(top, "column_name", "left")

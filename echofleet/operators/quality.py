@@ -36,7 +36,7 @@ def null_audit(table_name: str, lines: DataFrame) -> DataFrame:
 
 
 def feed_null_audit(feeds: dict[str, DataFrame]) -> DataFrame:
-    """``feeds`` maps feed name to distinct lines."""
+    """``feeds`` maps feed name to its lines; a line that landed twice is listed twice."""
     return _union_all([null_audit(name, df) for name, df in feeds.items()])
 
 
@@ -89,9 +89,9 @@ def orphan_exams(exam_lines: DataFrame, patients: DataFrame) -> DataFrame:
 def foreign_key_violations(relation: str, rows: DataFrame, ref_col: str, known: DataFrame,
                            known_col: str) -> DataFrame:
     """Referencing values with no match, with how many rows carry each."""
-    k = known.select(F.col(known_col).alias(ref_col)).distinct()
-    bad = rows.filter(F.col(ref_col).isNotNull()).join(k, ref_col, "left_anti")
-    return bad.groupBy(ref_col).agg(F.count(F.lit(1)).alias("row_count")).select(
+    # Counted before the join, so that a value on very many rows is one row in it.
+    counts = rows.filter(F.col(ref_col).isNotNull()).groupBy(ref_col).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(known.select(F.col(known_col).alias(ref_col)), ref_col, "left_anti").select(
         F.lit(relation).alias("relation"), F.col(ref_col).cast("string").alias("key_value"), "row_count")
 
 

@@ -105,7 +105,9 @@ FEED_NAMES = ["patient_feed", "exam_feed", "telemetry_feed"]
 
 
 def feed_null_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.feed_null_audit({n: distinct_lines(read_feed(spark, landing_dir, n)) for n in FEED_NAMES})
+    """Lines with missing values. Only these, without their values, are shuffled to drop lines that landed twice."""
+    found = quality.feed_null_audit({n: read_feed(spark, landing_dir, n) for n in FEED_NAMES})
+    return found.dropDuplicates(["table_name", "source_file", "line_no"])
 
 
 def null_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def unique_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def constraint_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Warehouse column rules per distinct line; accepted and rejected lines are written apart."""
     wh = Warehouse.for_landing(spark, landing_dir)
-    parts = [quality.constraint_check(n, distinct_lines(read_feed(spark, landing_dir, n))) for n in FEED_NAMES]
+    # Rules come first: a verdict is smaller than its line when copies are dropped.
+    parts = [distinct_lines(quality.constraint_check(n, read_feed(spark, landing_dir, n))) for n in FEED_NAMES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
