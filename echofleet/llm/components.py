@@ -13,10 +13,18 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge downwards, to a node that has none."""
+    ends = edges.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    sides = ends.groupBy("a").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return sides.filter("down > 1 or (down = 1 and up = 1)").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The root (lowest node) of every node in ``edges`` (a, b): columns node, root.
 
-    Large-star and small-star steps alternate until nothing changes: every
+    Large-star and small-star steps alternate until only stars are left: every
     node's neighbours are re-linked to its lowest one, first those above the
     node, then those below. Minima are combined before each shuffle, and the
     joins can be split, so a node with very many edges is no single task's
@@ -24,8 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     now = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")
-    state = None
-    while True:
+    while not _settled(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_lowest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = stored(large, "edges")
@@ -35,8 +42,5 @@ def components(edges: DataFrame) -> DataFrame:
             .unionByName(low.select("a", F.col("low").alias("b"))).filter("a != b").distinct()
         )
         now = stored(small, "edges")
-        new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        state = new
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
