@@ -116,42 +116,42 @@ def parse_resource(resources: DataFrame) -> DataFrame:
 def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72) -> DataFrame:
     """Readings and errors of the exam's device in [t - hours, t) for each exam.
 
-    Readings are first summed per (device, hour) and turned into running
-    totals per device; a window of one device spans at most the hours of the
-    time range, however many readings the device sends. The whole hours
+    Readings are first summed per (device, minute) and turned into running
+    totals per device; a window of one device spans at most the minutes of the
+    time range, however many readings the device sends. The whole minutes
     inside an exam's window are the difference of two running totals, found
-    by an as-of lookup (lookup points sorted in among the hourly rows). The
-    two partial hours at the window's edges are counted from the raw
-    readings of just those hours.
+    by an as-of lookup (lookup points sorted in among the minutes' rows). The
+    two partial minutes at the window's edges are counted from the raw
+    readings of just those minutes.
     """
-    hour_us = 3600 * 1_000_000
+    minute_us = 60 * 1_000_000
     t_us = ntz_micros(F.col("exam_timestamp"))
     e = exams.select("exam_id", "device_id", "exam_timestamp",
                      F.col("image_quality_score").cast("double").alias("image_quality_score"),
                      t_us.alias("t_us"))
-    e = e.withColumn("a_us", F.col("t_us") - F.lit(hours * hour_us))
-    # First whole hour at or after a, last whole hour boundary at or before t.
-    e = (e.withColumn("h_lo", F.ceil(F.col("a_us") / F.lit(hour_us)).cast("long"))
-          .withColumn("h_hi", F.floor(F.col("t_us") / F.lit(hour_us)).cast("long")))
+    e = e.withColumn("a_us", F.col("t_us") - F.lit(hours * 60 * minute_us))
+    # First whole minute at or after a, last whole minute boundary at or before t.
+    e = (e.withColumn("m_lo", F.ceil(F.col("a_us") / F.lit(minute_us)).cast("long"))
+          .withColumn("m_hi", F.floor(F.col("t_us") / F.lit(minute_us)).cast("long")))
     valid = e.filter(F.col("device_id").isNotNull() & F.col("t_us").isNotNull())
 
     r = telemetry.select("device_id", ntz_micros(F.col("timestamp")).alias("ts_us"),
                          F.col("error_count").cast("long").alias("err"))
-    r = r.withColumn("hour", F.floor(F.col("ts_us") / F.lit(hour_us)).cast("long"))
-    hourly = r.groupBy("device_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0))
+    r = r.withColumn("minute", F.floor(F.col("ts_us") / F.lit(minute_us)).cast("long"))
+    by_minute = r.groupBy("device_id", "minute").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0))
                                                 .alias("e"))
 
-    # Running totals C(k) over hours <= k, looked up at k = h_hi - 1 and k = h_lo - 1.
-    points = valid.filter(F.col("h_hi") > F.col("h_lo")).select(
+    # Running totals C(k) over minutes <= k, looked up at k = m_hi - 1 and k = m_lo - 1.
+    points = valid.filter(F.col("m_hi") > F.col("m_lo")).select(
         "device_id", "exam_id", F.explode(F.array(
-            F.struct((F.col("h_hi") - 1).alias("hour"), F.lit(1).alias("sign")),
-            F.struct((F.col("h_lo") - 1).alias("hour"), F.lit(-1).alias("sign")))).alias("pt")
-    ).select("device_id", "exam_id", "pt.hour", "pt.sign")
-    rows = (hourly.select("device_id", "hour", "n", "e", F.lit(None).cast("long").alias("exam_id"),
+            F.struct((F.col("m_hi") - 1).alias("minute"), F.lit(1).alias("sign")),
+            F.struct((F.col("m_lo") - 1).alias("minute"), F.lit(-1).alias("sign")))).alias("pt")
+    ).select("device_id", "exam_id", "pt.minute", "pt.sign")
+    rows = (by_minute.select("device_id", "minute", "n", "e", F.lit(None).cast("long").alias("exam_id"),
                           F.lit(0).alias("sign"))
-            .unionByName(points.select("device_id", "hour", F.lit(None).cast("long").alias("n"),
+            .unionByName(points.select("device_id", "minute", F.lit(None).cast("long").alias("n"),
                                        F.lit(None).cast("long").alias("e"), "exam_id", "sign")))
-    upto = (Window.partitionBy("device_id").orderBy("hour", F.col("exam_id").asc_nulls_first())
+    upto = (Window.partitionBy("device_id").orderBy("minute", F.col("exam_id").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     looked = (rows.withColumn("cn", F.sum("n").over(upto)).withColumn("ce", F.sum("e").over(upto))
               .filter(F.col("exam_id").isNotNull()))
@@ -159,13 +159,13 @@ def errors_before_exam(exams: DataFrame, telemetry: DataFrame, hours: int = 72)
         F.sum(F.col("sign") * F.coalesce(F.col("cn"), F.lit(0))).alias("n"),
         F.sum(F.col("sign") * F.coalesce(F.col("ce"), F.lit(0))).alias("e"))
 
-    # Partial edge hours: [a, h_lo) lies in hour h_lo - 1; [h_hi, t) lies in hour h_hi.
-    edges = valid.select("exam_id", "device_id", "a_us", "t_us", "h_lo", "h_hi",
-                         F.explode(F.array_distinct(F.array(F.col("h_lo") - 1, F.col("h_hi")))).alias("hour"))
-    edge_hits = (edges.join(r, ["device_id", "hour"], "inner")
+    # Partial edge minutes: [a, m_lo) lies in minute m_lo - 1; [m_hi, t) lies in minute m_hi.
+    edges = valid.select("exam_id", "device_id", "a_us", "t_us", "m_lo", "m_hi",
+                         F.explode(F.array_distinct(F.array(F.col("m_lo") - 1, F.col("m_hi")))).alias("minute"))
+    edge_hits = (edges.join(r, ["device_id", "minute"], "inner")
                  .filter((F.col("ts_us") >= F.col("a_us")) & (F.col("ts_us") < F.col("t_us"))
-                         & ((F.col("ts_us") < F.col("h_lo") * F.lit(hour_us))
-                            | (F.col("ts_us") >= F.col("h_hi") * F.lit(hour_us))))
+                         & ((F.col("ts_us") < F.col("m_lo") * F.lit(minute_us))
+                            | (F.col("ts_us") >= F.col("m_hi") * F.lit(minute_us))))
                  .groupBy("exam_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("err"), F.lit(0)).alias("e")))
 
     parts = full.unionByName(edge_hits).groupBy("exam_id").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))

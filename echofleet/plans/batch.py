@@ -4,6 +4,7 @@ layout and the JSON hand-off between stages."""
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,19 +71,21 @@ def replay(spark: SparkSession, landing_dir: str, wh: Warehouse, days_per_step:
 
     Each step loads the files of up to ``days_per_step`` consecutive dates in
     (file date, file, line) order, so a patient or exam already loaded keeps
-    its row exactly as a day-by-day replay would leave it. Finished dates are
-    recorded after each step; a restart resumes after the last one, and a
-    repeated step adds nothing because every load skips rows already held.
+    its row exactly as a day-by-day replay would leave it. Finished files are
+    recorded after each step; a restart goes on with the dates that have other
+    files, and a repeated date adds nothing because every load skips rows
+    already held.
     Counts per date are read from the targets by the file date of each row's
     line, so they stay right across stops and restarts.
     """
     staged = {name: staged_feed(wh, spark, landing_dir, table) for name, table in FEEDS}
-    dates = sorted({r["file_date"] for name in staged for r in staged[name].select("file_date").distinct().collect()
-                    if r["file_date"] is not None})
-    done = set()
-    if wh.exists("backfill_progress"):
-        done = {r["file_date"] for r in wh.read("backfill_progress").collect()}
-    pending = [d for d in dates if d not in done]
+    files = reduce(DataFrame.unionByName, [df.select("file_date", "source_file") for df in staged.values()])
+    files = files.filter("file_date is not null").distinct()
+    # Progress is kept per landed file, so a file that lands late for a finished date is loaded too.
+    wh.ensure("backfill_progress", T.StructType([T.StructField("file_date", T.DateType()),
+                                                       T.StructField("source_file", T.StringType())]))
+    pending = sorted(r["file_date"] for r in files.join(wh.read("backfill_progress"), ["file_date", "source_file"], "left_anti")
+                     .select("file_date").distinct().collect())
     steps = [pending[i:i + days_per_step] for i in range(0, len(pending), days_per_step)]
     for n, step in enumerate(steps):
         if stop_after_steps is not None and n >= stop_after_steps:
@@ -92,7 +95,7 @@ def replay(spark: SparkSession, landing_dir: str, wh: Warehouse, days_per_step:
         load_patients(wh, part["patients"], run, order=DATED_ORDER)
         load_exams(wh, part["exams"], run, order=DATED_ORDER)
         load_telemetry(wh, part["telemetry"].drop("file_date"), run)
-        wh.append("backfill_progress", spark.createDataFrame([(d,) for d in step], "file_date date"))
+        wh.append("backfill_progress", files.filter(F.col("file_date").isin(step)))
     return backfill_report(spark, wh)
 
 
@@ -100,7 +103,7 @@ def backfill_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     if not wh.exists("backfill_progress"):
         return spark.createDataFrame([], "file_date date, patients_added bigint, exams_added bigint, "
                                          "telemetry_added bigint")
-    finished = wh.read("backfill_progress").distinct()
+    finished = wh.read("backfill_progress").select("file_date").distinct()
     p = _added_per_date(wh.read(DIM_PATIENTS), "patients_added")
     e = _added_per_date(wh.read(FACT_EXAMS), "exams_added")
     t = _added_per_date(wh.read(FACT_TELEMETRY), "telemetry_added")

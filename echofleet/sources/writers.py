@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from echofleet.session import shared_dir
 from echofleet.sources.tables import path_exists
 
 
@@ -53,16 +54,16 @@ def read_landed_csv(spark: SparkSession, folder: str, schema: T.StructType, glob
     fields = [F.col(f"_c{i}") for i in range(width)]
     is_header = F.array_sort(F.array(*fields)) == F.array_sort(F.array(*[F.lit(n) for n in names]))
     # A header is a row whose fields are exactly the declared names, with no extra field.
-    headers = (raw.filter(is_header & F.col(f"_c{width}").isNull() & (F.col("_blk") == 0))
-               .select("_file", F.array(*fields).alias("_hdr")).dropDuplicates(["_file"]))
-    files = raw.select("_file").distinct()
-    checked = files.join(headers, "_file", "left")
-    bad = checked.filter(F.col("_hdr").isNull()).limit(5).collect()
+    header = F.when(is_header & F.col(f"_c{width}").isNull() & (F.col("_blk") == 0), F.array(*fields))
+    shared_dir(spark)  # names the checkpoint folder
+    # One pass finds every file's header.
+    headers = raw.groupBy("_file").agg(F.first(header, ignorenulls=True).alias("_hdr")).checkpoint()
+    bad = headers.filter(F.col("_hdr").isNull()).limit(5).collect()
     if bad:
         raise ValueError(f"header does not match the declared columns in {[r['_file'] for r in bad]}")
-    if not checked.limit(1).collect():
+    if headers.isEmpty():
         raise FileNotFoundError(f"input folder {folder} holds no {glob} files")
-    joined = raw.join(F.broadcast(headers) if _small(spark, headers) else headers, "_file", "inner").filter(~is_header)
+    joined = raw.join(F.broadcast(headers) if _small(headers) else headers, "_file").filter(~is_header)
     values = F.array(*fields)
     out = []
     for f in schema.fields:
@@ -90,9 +91,9 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType) ->
             .option("mode", "FAILFAST").csv(path))
 
 
-def _small(spark: SparkSession, headers: DataFrame, limit: int = 200_000) -> bool:
+def _small(headers: DataFrame, limit: int = 200_000) -> bool:
     """Broadcast the per-file header table only when its row count is checked small."""
-    return headers.limit(limit + 1).count() <= limit
+    return headers.count() <= limit
 
 
 def _typed(text, dtype: T.DataType):
