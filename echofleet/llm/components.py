@@ -1,4 +1,4 @@
-"""Connected components of an edge table, without gathering any component in one place."""
+"""Connected components of an edge table."""
 
 from __future__ import annotations
 
@@ -26,9 +26,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until only stars are left: every
     node's neighbours are re-linked to its lowest one, first those above the
-    node, then those below. Minima are combined before each shuffle, and the
-    joins can be split, so a node with very many edges is no single task's
-    work. Needs about log(n) rounds. No edges give an empty result.
+    node, then those below. Minima are combined before each shuffle; the edges
+    of one node still meet in one task when they are joined with its minimum.
+    Needs about log(n) rounds. No edges give an empty result.
     """
     now = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")
