@@ -1,17 +1,18 @@
-"""Long passages that several documents share, found with sparse suffix arrays.
-
-Of each document's suffixes, only those that begin at a minimiser are kept:
-the word position whose eight-word hash is the lowest of sixteen in a row.
-The choice depends on the words alone, so every copy of a passage keeps the
-same suffixes, and any passage of 50 words has one that still covers 35 of
-them. Suffixes whose first 35 words occur in one document only are dropped by
-hash. The rest are sorted by that hash and the words that follow; neighbours
-are compared and their match is extended to the right and left. Overlapping
-matches of a document merge.
-
-The sort is split by range, so a passage that very many documents share is no
-single task's work. Rows at the borders of the ranges are compared once more
-among themselves.
+"""Long passages that several documents share, found window by window.
+
+A word belongs to a shared passage if some window of 50 words around it also
+stands in another document. Hashes of all windows would outgrow the texts, so
+they are worked out in two steps. Each window belongs to its minimiser: the
+word position whose eight-word hash is the lowest of the window's first
+sixteen. The choice depends on the window alone, so its copies have the same
+minimiser and also the same 35 words from there on. Minimisers whose 35 words
+occur in one document only are dropped by hash. Where all copies of a minimiser
+have the same windows, these are shared as they are. Only where copies differ,
+at the ends of passages and around edits, is every window compared by its own
+hash.
+
+Groups are never listed: a hash keeps its lowest and highest document, which
+are different ones if it is shared.
 """
 
 from __future__ import annotations
@@ -24,157 +25,106 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofleet.llm.storage import stored
-from echofleet.llm.words import NOT_SPACE, grams, words_of
+from echofleet.llm.words import NOT_SPACE, Words, grams, mix, words_of
 from echofleet.session import ship_package
 
 #: Words from which a shared passage is reported.
 LEAST_WORDS = 50
-#: Words whose hash makes a position's rank, and positions that compete.
+#: Words whose hash makes a position's rank, and positions that compete; a power of two.
 SEED, RIVALS = 8, 16
-#: Words that every copy of a reported passage shares from its first minimiser on.
+#: Words that every copy of a window shares from its minimiser on.
 SURE = LEAST_WORDS - RIVALS + 1
-#: Columns of a suffix: its document, the hash of its first words, its position, the words after those and, in
-#: reverse, before it. ``RIVALS`` words on each side are enough: a longer match has its next minimiser within them.
-SUFFIX = "who long, head long, at int, after binary, before binary"
 
-
-def _slide(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``size`` neighbours; ``size`` is a power of two."""
-    step = 1
-    while step < size and len(x) > step:
-        x = pick(x[:-step], x[step:])
-        step *= 2
-    return x
+_PLACE = np.uint64(0xFFFFFFFF)
 
 
-def minimisers(hashes: np.ndarray) -> np.ndarray:
-    """Positions whose seed hash is the lowest of some ``RIVALS`` consecutive ones."""
+def _minimisers(hashes: np.ndarray) -> np.ndarray:
+    """For each ``RIVALS`` positions in a row, the one with the lowest seed hash; of equal ones the first."""
     ranks = grams(hashes, SEED)
-    if len(ranks) < RIVALS:
-        return np.empty(0, np.int64)
-    lowest = _slide(ranks, RIVALS, np.minimum)
-    padded = np.concatenate([np.zeros(RIVALS - 1, np.uint64), lowest, np.zeros(RIVALS - 1, np.uint64)])
-    return np.flatnonzero(_slide(padded, RIVALS, np.maximum) == ranks)
-
-
-def _suffix_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of the first words of each kept suffix, with its document and position."""
+    ranks = (ranks & ~_PLACE) | np.arange(len(ranks), dtype=np.uint64)
+    step = 1
+    while step < RIVALS:
+        ranks = np.minimum(ranks[:-step], ranks[step:])
+        step *= 2
+    return (ranks & _PLACE).astype(np.int64)
+
+
+def _window_groups(words: Words) -> tuple[np.ndarray, ...]:
+    """Row, first window, number of windows, minimiser hash and hash of all the words, for each minimiser."""
+    windows = grams(words.hashes, LEAST_WORDS)
+    at = np.arange(len(windows))
+    row = np.searchsorted(words.bounds, at, "right") - 1
+    at = at[at + LEAST_WORDS <= words.bounds[row + 1]]
+    if not len(at):
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+    lowest = _minimisers(words.hashes)[at]
+    new = np.flatnonzero(np.diff(lowest, prepend=-1))
+    first, last, lowest = at[new], at[np.append(new[1:], len(at)) - 1], lowest[new]
+    # The first and the last window overlap, so together they hold all words of the group.
+    shape = ((lowest - first) * RIVALS + last - first).astype(np.uint64)
+    return row[first], first, last - first + 1, grams(words.hashes, SURE)[lowest], mix(mix(windows[first] + shape) + windows[last])
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The minimisers of every document."""
     for batch in batches:
         who = batch.column("who").to_numpy()
         for words in words_of(batch.column("text"), NOT_SPACE):
-            heads = grams(words.hashes, SURE)
-            at = minimisers(words.hashes)
-            row = np.searchsorted(words.bounds, at, "right") - 1
-            inside = at + SURE <= words.bounds[row + 1]
-            at, row = at[inside], row[inside]
+            row, first, n, head, block = _window_groups(words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(heads[at].view(np.int64)), pa.array(who[words.first + row]), pa.array((at - words.bounds[row]).astype(np.int32))],
-                ["head", "who", "at"])
+                [pa.array(head.view(np.int64)), pa.array(block.view(np.int64)), pa.array(who[words.first + row]),
+                 pa.array((first - words.bounds[row]).astype(np.int32)), pa.array(n.astype(np.int32))],
+                ["head", "block", "who", "start", "n"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen suffixes of every row."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the chosen windows of every document."""
     for batch in batches:
-        chosen = batch.column("chosen").to_pylist()
+        who, chosen = batch.column("who").to_numpy(), batch.column("chosen")
         for words in words_of(batch.column("text"), NOT_SPACE):
-            rows, heads, places, after, before = [], [], [], [], []
-            for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()), words.first):
-                own = [words.data[s:e].tobytes() + b" " for s, e in zip(words.starts[a:b].tolist(), words.ends[a:b].tolist())]
-                for at, head in ((c["at"], c["head"]) for c in chosen[k]):
-                    rows.append(k)
-                    heads.append(head)
-                    places.append(at)
-                    after.append(b"".join(own[at + SURE : at + SURE + RIVALS]))
-                    before.append(b"".join(reversed(own[max(0, at - RIVALS) : at])))
-            rows = pa.array(rows, pa.int64())
+            own = chosen.slice(words.first, len(words.bounds) - 1)
+            row = np.repeat(np.arange(len(own)), pa.compute.list_value_length(own).to_numpy())
+            first, n = (pa.compute.struct_field(own.flatten(), k).to_numpy().astype(np.int64) for k in ("start", "n"))
+            row, start = np.repeat(row, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            hashes = grams(words.hashes, LEAST_WORDS)[words.bounds[row] + start]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("who").take(rows), pa.array(heads, pa.int64()),
-                 pa.array(places, pa.int32()), pa.array(after, pa.binary()), pa.array(before, pa.binary())],
-                ["doc_id", "who", "head", "at", "after", "before"])
-
-
-def _shared_words(a: bytes, b: bytes) -> int:
-    """Whole words that two texts, each word followed by a blank, have in common at their start."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        if a[low:middle] == b[low:middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return a.count(b" ", 0, low)
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match each suffix, in sorted order, with the nearest one before it that is another document's.
-
-    Matches come as doc_id, who, start, end and other_id. Suffixes that may
-    have their neighbour in another task come too, with all their columns.
-    """
-    names = ("doc_id", "who", "head", "at", "after", "before")
-    last = other = first_head = ids = None  # the row before, and the nearest before that of yet another document
-
-    def table(matches: list[tuple], border: list[tuple]) -> pa.RecordBatch:
-        rows = [(d, w, s, e, o, None, None, None, None) for d, w, s, e, o in matches] + [(d, w, None, None, None, *rest) for d, w, *rest in border]
-        kinds = (ids, pa.int64(), pa.int32(), pa.int32(), ids, pa.int64(), pa.int32(), pa.binary(), pa.binary())
-        columns = zip(*rows) if rows else [[]] * len(kinds)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                          ["doc_id", "who", "start", "end", "other_id", *names[2:]])
-
-    for batch in batches:
-        matches, border, ids = [], [], batch.column("doc_id").type
-        for row in zip(*(batch.column(c).to_pylist() for c in names)):
-            doc, who, head, at, after, before = row
-            if last is None:
-                first_head = head
-            elif last[2] != head:
-                last = other = None
-            near = last if last is not None and last[1] != who else other
-            if near is not None:
-                right, left = SURE + _shared_words(after, near[4]), _shared_words(before, near[5])
-                matches.append((doc, who, at - left, at + right, near[0]))
-                matches.append((near[0], near[1], near[3] - left, near[3] + right, doc))
-            elif head == first_head:
-                border.append(row)
-            if last is not None and last[1] != who:
-                other = last
-            last = row
-        yield table(matches, border)
-    if last is not None:
-        yield table([], [row for row in (other, last) if row is not None])
+                [pa.array(hashes.view(np.int64)), pa.array(who[words.first + row]), pa.array(start.astype(np.int32))], ["hash", "who", "start"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per repeated passage: doc_id, start_word, end_word (exclusive), n_words, other_id (a document that has it too).
+    """One row per repeated passage: doc_id, start_word, end_word (exclusive), n_words, other_id (a document that has part of it too).
 
-    Words are split at white space, and case (A-Z) does not count. Repeats
-    within one document do not count, nor do rows equal in id and text. Null
-    texts and texts under 50 words have no passages. Passages that touch or
-    overlap are one row.
+    Words are split at white space, and case (A-Z) does not count. Every run of
+    50 or more words that another document has too is covered. Repeats within
+    one document do not count, nor do rows equal in id and text. Null texts and
+    texts under 50 words have no passages. Passages that touch or overlap are
+    one row.
     """
     ship_package(docs.sparkSession)
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("who"), F.col(text_col).alias("text"))
-    marks = stored(rows.select("who", "text").mapInArrow(_suffix_marks, "head long, who long, at int"), "suffix-marks")
-    shared = marks.groupBy("head").agg(F.min("who").alias("low"), F.max("who").alias("high")).filter("low != high").select("head")
-    chosen = marks.join(stored(shared, "shared-heads"), "head", "left_semi").groupBy("who").agg(
-        F.sort_array(F.collect_set(F.struct("at", "head"))).alias("chosen"))
-    suffixes = stored(rows.join(chosen, "who").select("doc_id", "who", "text", "chosen")
-                      .mapInArrow(_suffixes, f"doc_id {kind}, {SUFFIX}"), "suffixes")
-    order = ["head", "after", "before", "who", "at"]
-    found = f"doc_id {kind}, who long, start int, end int, other_id {kind}, head long, at int, after binary, before binary"
-    compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, found), "matches")
-    border = compared.filter("head is not null").select(suffixes.columns).repartition(1).sortWithinPartitions(*order)
-    matches = compared.unionByName(border.mapInArrow(_compare, found)).filter("start is not null")
-    # Keep one row per start before the spans of a document meet.
-    spans = matches.groupBy("doc_id", "who", "start").agg(F.max("end").alias("end"), F.min("other_id").alias("other_id"))
+    texts = rows.select("who", "text")
+    ends = F.min("who").alias("low"), F.max("who").alias("high")
+    other = F.when(F.col("who") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other")
+
+    marks = stored(texts.mapInArrow(_marks, "head long, block long, who long, start int, n int"), "window-groups")
+    heads = marks.groupBy("head").agg(*ends, (F.min("block") == F.max("block")).alias("same")).filter("low != high")
+    shared = stored(marks.join(stored(heads, "shared-heads"), "head").select("who", "start", "n", "same", other), "shared-groups")
+    chosen = shared.filter("not same").groupBy("who").agg(F.collect_set(F.struct("start", "n")).alias("chosen"))
+    windows = stored(texts.join(chosen, "who").mapInArrow(_windows, "hash long, who long, start int"), "windows")
+    hashes = stored(windows.groupBy("hash").agg(*ends).filter("low != high"), "shared-windows")
+    spans = shared.filter("same").select("who", "start", "n", "other").unionByName(
+        windows.join(hashes, "hash").select("who", "start", F.lit(1).alias("n"), other))
+
     order = Window.partitionBy("who").orderBy("start")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    end = F.col("start") + F.col("n") + (LEAST_WORDS - 1)
+    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
         spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
-        .withColumn("passage", F.sum("new").over(order))
-        .groupBy("doc_id", "who", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other_id").alias("other_id"),
-             F.max(F.col("end") - F.col("start")).alias("longest"))
-        .filter(F.col("longest") >= LEAST_WORDS).withColumn("n_words", F.col("end_word") - F.col("start_word"))
-        .select("doc_id", "start_word", "end_word", "n_words", "other_id")
+        .withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("who", "passage").agg(F.min("start").alias("start_word"), F.max(end).alias("end_word"), F.min("other").alias("other"))
+    )
+    ids = stored(rows.select("who", "doc_id").distinct(), "document-ids")
+    return (
+        passages.join(ids, "who").join(ids.select(F.col("who").alias("other"), F.col("doc_id").alias("other_id")), "other")
+        .select("doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_id")
     )

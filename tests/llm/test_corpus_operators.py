@@ -117,23 +117,43 @@ def test_repeated_lines_keep_the_first(docs, rows):
     assert got[0].text is None and len(got) == len(rows)
 
 
+def _shared_positions(rows):
+    """Words of each document that lie in a 50-word window which another document has too."""
+    owners = defaultdict(set)
+    windows = [(i, j, tuple(w[j : j + 50])) for i, text, *_ in rows for w in [_tokens(text)] for j in range(len(w) - 49)]
+    for i, _, window in windows:
+        owners[window].add(i)
+    return {(i, k) for i, j, window in windows if len(owners[window]) > 1 for k in range(j, j + 50)}
+
+
 @pytest.mark.parametrize("tasks", [4, 60])
 def test_shared_passages(spark, docs, rows, tasks):
-    owners = defaultdict(set)
-    for i, text, *_ in rows:
-        w = _tokens(text)
-        for j in range(len(w) - 49):
-            owners[tuple(w[j : j + 50])].add(i)
     usual = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
-    try:  # with many tasks, copies of a passage are sorted in different ones
+    try:  # with many tasks, copies of a passage meet in different ones
         spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         got = repeated_passages.repeated_passages(docs).collect()
     finally:
         for key, value in usual.items():
             spark.conf.set(key, value)
-    assert {r.doc_id for r in got} == {i for g in owners.values() if len(g) > 1 for i in g}
+    assert {(r.doc_id, k) for r in got for k in range(r.start_word, r.end_word)} == _shared_positions(rows)
     assert all((r.start_word, r.end_word) == (50, 110) for r in got if 30 <= r.doc_id < 36)
+    assert all(r.other_id != r.doc_id for r in got)
+
+
+@pytest.mark.parametrize("most", [1])
+def test_shared_passages_among_partial_copies(spark, most):
+    """Made-up texts that hold different parts of one passage, up to ``most`` times each."""
+    draw = random.Random(7)
+    passage = _words(draw, 80)
+    texts = []
+    for _ in range(60):
+        a = draw.randrange(30)
+        part = passage[a : a + draw.randint(36, 60)]
+        texts.append([w for _ in range(draw.randint(1, most)) for w in _words(draw, draw.randint(0, 9)) + part] + _words(draw, 5))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, k) for r in got for k in range(r.start_word, r.end_word)} == _shared_positions(rows)
 
 
 def test_mixing_reaches_the_targets(spark):
