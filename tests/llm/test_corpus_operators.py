@@ -141,7 +141,7 @@ def test_shared_passages(spark, docs, rows, tasks):
     assert all(r.other_id != r.doc_id for r in got)
 
 
-@pytest.mark.parametrize("most", [1])
+@pytest.mark.parametrize("most", [1, 3])
 def test_shared_passages_among_partial_copies(spark, most):
     """Made-up texts that hold different parts of one passage, up to ``most`` times each."""
     draw = random.Random(7)
