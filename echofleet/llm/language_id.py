@@ -1,30 +1,37 @@
 """Language identification with character language models.
 
 Each language gets an interpolated Kneser-Ney model over the letters of its
-labelled documents, all of which are counted. A text goes to the language
-whose model needs the fewest bits per character. Texts that even the best
+labelled documents, all of which are counted, and every n-gram stays in its
+model. Models are split by the last character but one into parts, which lie in
+files that each machine maps into memory, so that they can outgrow it. A text
+goes to the language whose model needs the fewest bits per character. Texts that even the best
 model finds harder than any labelled text of a calibration sample are marked
 as rejected.
 """
 
 from __future__ import annotations
 
+import functools
 import sys
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echofleet.llm.storage import stored
 from echofleet.llm.words import row_groups
 from echofleet.session import ship_package
 
 #: Characters in the longest n-gram; 16 bits each fill a 64-bit number.
 ORDER = 4
-#: N-grams kept over all languages, the most frequent ones; bounds the broadcast model.
-MAX_GRAMS = 4_000_000
+#: N-grams from which a new part of the models begins; bounds what is built at once.
+PART_GRAMS = 2_000_000
 #: Labelled documents that the rejection limit is calibrated on.
 CALIBRATION_ROWS = 5000
 #: Characters' worth of average entropy mixed into a text's own, which steadies short texts.
@@ -33,6 +40,7 @@ UNKNOWN = "und"
 
 _PAD = "\0" * (ORDER - 1)
 _letters: np.ndarray | None = None
+_folders: list[tempfile.TemporaryDirectory] = []  # files of the models, served to the executors until the application ends
 
 
 def _is_letter() -> np.ndarray:
@@ -96,28 +104,45 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class KneserNey:
-    """An interpolated Kneser-Ney model in sorted arrays, one pair per n-gram length.
+    """Part of an interpolated Kneser-Ney model in sorted arrays, two pairs per n-gram length.
 
     ``levels`` run from single characters up: sorted n-grams with their
     discounted share, and sorted contexts with the weight of the next shorter
     n-gram. Below the longest length, an n-gram counts as often as different
     characters come before it.
+
+    A part holds all n-grams with some last characters but one. Those have all
+    their contexts and longer forms in the same part. What spans the parts is
+    given: the discount of each length, and the single characters' counts.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, levels: list[tuple[np.ndarray, ...]]):
+        self.levels = levels
+        self.floor = 1 / (len(levels[0][0]) + 1)
+
+    @classmethod
+    def build(cls, grams: np.ndarray, counts: np.ndarray, discounts: dict[int, float], single: tuple[np.ndarray, np.ndarray]) -> KneserNey:
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order]
-        self.levels = []
+        levels = []
         for size in range(ORDER, 0, -1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+            if size == 1:
+                grams, counts = single
             contexts, place, kinds = np.unique(grams >> np.uint64(16), return_inverse=True, return_counts=True)
             # The context of the last character is what stands left of it.
             total = np.bincount(place, counts)
-            self.levels.insert(0, (grams, ((counts - discount) / total[place]).astype(np.float32),
-                                   contexts, (discount * kinds / total).astype(np.float32)))
+            levels.insert(0, (grams, ((counts - discounts[size]) / total[place]).astype(np.float32),
+                              contexts, (discounts[size] * kinds / total).astype(np.float32)))
             grams, counts = np.unique(grams & np.uint64((1 << 16 * (size - 1)) - 1), return_counts=True)
-        self.floor = 1 / (len(self.levels[0][0]) + 1)
+        return cls(levels)
+
+    def save(self, path: str) -> tuple[int, ...]:
+        """Write the arrays, keys before values, and return their lengths."""
+        with open(path, "wb") as file:
+            for k in (0, 2, 1, 3):
+                for level in self.levels:
+                    level[k].tofile(file)
+        return tuple(len(level[k]) for k in (0, 2, 1, 3) for level in self.levels)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """Bits that the last character of each n-gram needs after the others."""
@@ -128,6 +153,18 @@ class KneserNey:
         return -np.log2(chance)
 
 
+@functools.cache
+def _mapped(name: str, lengths: tuple[int, ...]) -> KneserNey:
+    """A saved part, read from disk only where it is looked up."""
+    arrays, offset = [], 0
+    for k, n in enumerate(lengths):
+        kind = np.dtype(np.uint64 if k < 2 * ORDER else np.float32)
+        arrays.append(np.asarray(np.memmap(SparkFiles.get(name), kind, "r", offset, (n,))))
+        offset += n * kind.itemsize
+    known, contexts, share, rest = (arrays[k : k + ORDER] for k in range(0, 4 * ORDER, ORDER))
+    return KneserNey(list(zip(known, share, contexts, rest)))
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[place] == wanted, values[place], default)
@@ -136,7 +173,8 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 @dataclass
 class LanguageModels:
     names: list[str]
-    models: list[KneserNey]
+    #: For each language, its parts by first character covered: that character, the file and the lengths of its arrays.
+    models: list[list[tuple[int, str, tuple[int, ...]]]]
     typical: float = 0.0
     limit: float = float("inf")
 
@@ -149,8 +187,13 @@ class LanguageModels:
             distinct, place = np.unique(grams, return_inverse=True)
             ends = np.cumsum(sizes)
             total = np.empty((len(self.models), len(texts)))
-            for k, model in enumerate(self.models):
-                sums = np.concatenate([[0], np.cumsum(model.bits(distinct)[place])])
+            beside = (distinct >> np.uint64(16)) & np.uint64(0xFFFF)
+            for k, parts in enumerate(self.models):
+                own = np.searchsorted([first for first, *_ in parts], beside, "right") - 1
+                need = np.empty(len(distinct))
+                for i, (_, name, lengths) in enumerate(parts):
+                    need[own == i] = _mapped(name, lengths).bits(distinct[own == i])
+                sums = np.concatenate([[0], np.cumsum(need[place])])
                 total[k] = sums[ends] - sums[ends - sizes]
             mean = total / np.maximum(1, sizes)
             best, low = mean.argmin(0), mean.min(0)
@@ -166,27 +209,59 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(id_col.cast("string").cast("binary")) % 5 == 0
 
 
+def _spanning(counts: DataFrame) -> tuple[dict[str, dict[int, float]], dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """By language, the discount of each n-gram length, and the single characters with their counts."""
+    level, seen = counts.select("lang", "gram", "n"), []
+    for size in range(ORDER, 0, -1):
+        seen.append(level.groupBy("lang").agg(F.lit(size).alias("size"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")))
+        if size > 1:
+            level = level.groupBy("lang", F.col("gram").bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1)).alias("gram")).agg(F.count("*").alias("n"))
+    discounts: dict[str, dict[int, float]] = {}
+    for r in functools.reduce(DataFrame.unionByName, seen).collect():
+        discounts.setdefault(r.lang, {})[r.size] = min(0.95, max(0.1, r.once / max(1, r.once + 2 * r.twice)))
+    single = {lang: (part["gram"].to_numpy().astype(np.uint64), part["n"].to_numpy())
+              for lang, part in level.toPandas().sort_values("gram").groupby("lang")}
+    return discounts, single
+
+
+def _build(counts: DataFrame) -> LanguageModels:
+    """Models from (lang, beside, gram, n), built and handed to the executors part by part."""
+    spark = counts.sparkSession
+    discounts, single = _spanning(counts)
+    cuts, size = [], PART_GRAMS
+    for r in counts.groupBy("lang", "beside").count().orderBy("lang", "beside").collect():
+        if size + r["count"] > PART_GRAMS:
+            cuts.append((r.lang, r.beside))
+            size = 0
+        size += r["count"]
+    models: dict[str, list] = {}
+    place = F.struct("lang", "beside")
+    at = lambda cut: F.struct(F.lit(cut[0]).alias("lang"), F.lit(cut[1]).alias("beside"))
+    for cut, following in zip(cuts, [*cuts[1:], None]):
+        rows = counts.filter(place >= at(cut))
+        table = (rows.filter(place < at(following)) if following else rows).toPandas()
+        for lang, part in table.groupby("lang"):
+            model = KneserNey.build(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy(), discounts[lang], single[lang])
+            if not _folders:
+                _folders.append(tempfile.TemporaryDirectory(prefix="echofleet-languages-"))
+            name = f"{uuid.uuid4().hex}.ngrams"
+            lengths = model.save(f"{_folders[0].name}/{name}")
+            spark.sparkContext.addFile(f"{_folders[0].name}/{name}")
+            parts = models.setdefault(lang, [])
+            parts.append((int(part["beside"].min()) if parts else 0, name, lengths))
+    return LanguageModels(list(models), list(models.values()))
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModels:
     """Models from (text, lang). Rows without a language or text are left out; no rows give no models."""
     ship_package(labelled.sparkSession)
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
-    least, kept = 1, 0
-    for n, rows in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        kept += rows
-        if kept > MAX_GRAMS:
-            least = n + 1
-            break
-    table = counts.filter(F.col("n") >= least).toPandas()
-    counts.unpersist()
-    names, models = [], []
-    for name, part in table.groupby("lang"):
-        names.append(name)
-        models.append(KneserNey(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy()))
-    found = LanguageModels(names, models)
+    counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    beside = F.shiftright("gram", 16).bitwiseAND(F.lit(0xFFFF)).cast("int")
+    found = _build(stored(counts.withColumn("beside", beside), "ngram-counts"))
     share = max(1, labelled.count() // CALIBRATION_ROWS)
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text")
-    if models:
+    if found.models:
         known = labelled.sparkSession.sparkContext.broadcast(found)
 
         def entropy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,6 +189,19 @@ def test_languages(spark):
     assert language_id.identify_languages(docs, language_id.fit_languages(docs.limit(0))).filter("lang_pred != 'und'").count() == 0
 
 
+def test_languages_keep_rare_ngrams(spark, monkeypatch):
+    """Models in many parts score like whole ones, and a language with little text keeps its n-grams."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(_words(draw, 40, "abcde")), "big") for i in range(60)] + [(60 + i, " ".join(_words(draw, 5, "vwxyz")), "small") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    monkeypatch.setattr(language_id, "PART_GRAMS", 100)
+    models = language_id.fit_languages(docs)
+    assert max(map(len, models.models)) > 3
+    assert language_id.identify_languages(docs, models).collect() == whole
+    assert [r.lang_pred for r in whole] == [lang for *_, lang in rows]
+
+
 def test_toxicity_of_unseen_spellings(spark):
     draw = random.Random(2)
     usual = _words(draw, 80)  # ordinary words recur from text to text
