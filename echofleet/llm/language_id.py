@@ -5,8 +5,7 @@ labelled documents, all of which are counted, and every n-gram stays in its
 model. Models are split by the last character but one into parts, which lie in
 files that each machine maps into memory, so that they can outgrow it. A text
 goes to the language whose model needs the fewest bits per character. Texts that even the best
-model finds harder than any labelled text of a calibration sample are marked
-as rejected.
+model finds harder than any labelled text are marked as rejected.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from echofleet.session import ship_package
 ORDER = 4
 #: N-grams from which a new part of the models begins; bounds what is built at once.
 PART_GRAMS = 2_000_000
-#: Labelled documents that the rejection limit is calibrated on.
-CALIBRATION_ROWS = 5000
 #: Characters' worth of average entropy mixed into a text's own, which steadies short texts.
 STEADY = 30
 UNKNOWN = "und"
@@ -259,8 +256,6 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
     counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     beside = F.shiftright("gram", 16).bitwiseAND(F.lit(0xFFFF)).cast("int")
     found = _build(stored(counts.withColumn("beside", beside), "ngram-counts"))
-    share = max(1, labelled.count() // CALIBRATION_ROWS)
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text")
     if found.models:
         known = labelled.sparkSession.sparkContext.broadcast(found)
 
@@ -271,8 +266,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
                     size = np.array([len(t) for t in texts])
                     yield pa.RecordBatch.from_arrays([pa.array(bits[~none]), pa.array(size[~none])], ["bits", "size"])
 
-        seen = sample.mapInArrow(entropy, "bits double, size long").agg(
-            F.expr("percentile(bits * (size + 30) / size, 0.5)"), F.max(F.col("bits") * (F.col("size") + STEADY) / F.col("size"))).first()
+        seen = labelled.select("text").mapInArrow(entropy, "bits double, size long").agg(
+            F.expr("percentile_approx(bits * (size + 30) / size, 0.5)"), F.max(F.col("bits") * (F.col("size") + STEADY) / F.col("size"))).first()
         if seen[0] is not None:
             found.typical, found.limit = float(seen[0]), float(seen[1])
     return found

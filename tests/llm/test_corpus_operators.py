@@ -202,6 +202,15 @@ def test_languages_keep_rare_ngrams(spark, monkeypatch):
     assert [r.lang_pred for r in whole] == [lang for *_, lang in rows]
 
 
+def test_no_labelled_text_is_rejected(spark):
+    """Among many plain texts, a few rare but labelled ones still set the limit."""
+    draw = random.Random(6)
+    rows = [(i, " ".join(_words(draw, 6, "abc")), "plain") for i in range(20_000)]
+    rows += [(20_000 + i, " ".join(_words(draw, 4, "abcdefghijklmnopqrstuvwxyz"[i:])), "plain") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.identify_languages(docs, language_id.fit_languages(docs)).filter("rejected").count() == 0
+
+
 def test_toxicity_of_unseen_spellings(spark):
     draw = random.Random(2)
     usual = _words(draw, 80)  # ordinary words recur from text to text
