@@ -1,8 +1,9 @@
 """Secret scanning with a random forest that removes false positives.
 
-Every long token with a digit in it is a candidate. The forest judges it by
-length, changes between kinds of characters, how much of it is made of
-frequent words, the path of its document and the words next to it. It is
+Candidates are long tokens with a digit or in mixed case, and whatever is
+assigned to a name such as password or key. The forest judges them by
+length, changes between kinds of characters, how much is made of frequent
+words, the path of the document and the words next to them. It is
 trained on findings that people or other tools have labelled. Everything runs
 as DataFrame expressions and JVM-side ML stages.
 """
@@ -18,8 +19,18 @@ from pyspark.sql import functions as F
 
 from echofleet.llm.storage import stored
 
-#: A token of 16 or more characters with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: Names whose values are candidates, and what may stand between such a name and its value.
+_NAME = r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth)[\w-]{0,24}[\"'`\]]{0,2}"
+_QUOTED = rf"(?<=[\"'`])(?<={_NAME}[\s=:(,>]{{1,12}}[\"'`])"
+_BARE = rf"(?<=[\s=:>])(?<=[=:]>?\s{{0,8}})(?<={_NAME}\s{{0,8}}[=:]>?\s{{0,8}})(?![\s\"'`=:>])"
+#: A quoted value up to its closing quote.
+_TO_QUOTE = "|".join(rf"(?<={q})[^\r\n]+?(?=(?<!\\){q}|[\r\n]|\z)" for q in "\"'`")
+#: A bare value up to a blank, a quote, a tag or the next assignment, without closing punctuation.
+_TO_BLANK = r"[^\s\"'`]+?(?=[,;.)\]}>]*(?:[\s\"'`<]|\z)|[&;,][\w.-]{1,40}=)"
+#: A token of 16 or more characters with a digit or in mixed case that doesn't itself assign a value to such a name.
+_LONG = (r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{16})(?=[A-Za-z_+/=-]*[0-9]|(?=[A-Z_+/=-]*[a-z])[a-z_+/=-]*[A-Z])"
+         r"(?![\w-]*?(?i:passw|passphrase|pwd|secret|token|key|credential|auth)[\w-]{0,24}=[^\s=])[A-Za-z0-9_+/=-]+")
+CANDIDATE = f"{_QUOTED}(?:{_TO_QUOTE})|{_BARE}{_TO_BLANK}|{_LONG}"
 #: Characters kept on either side of a candidate, for its neighbouring words.
 CONTEXT = 60
 #: Frequent words that count as dictionary words.

@@ -233,3 +233,17 @@ def test_secret_candidates(spark):
     model = secret_scan.train_filter(both.union(both).union(both), ["and"])
     scores = {r.doc_id: r.score for r in secret_scan.judge(both.drop("label"), model, ["and"]).collect()}
     assert scores[1] > 0.5 > scores[3]
+
+
+@pytest.mark.parametrize(("text", "values"), [  # made-up credentials
+    ('password = "hunter2"', ["hunter2"]),
+    ("{'db_password': 'p@ss \\'w0rd\\' !', 'user': 'me'}", ["p@ss \\'w0rd\\' !"]),
+    ("API_KEY=short!1, next", ["short!1"]),
+    ("password=Long.er-Than$16/characters", ["Long.er-Than$16/characters"]),
+    ("http://x/?token=abcdef&page=2", ["abcdef"]),
+    ("see QwErTyUiOpAsDfGhJk there", ["QwErTyUiOpAsDfGhJk"]),
+    ("the key point of a long sentence", []),
+])
+def test_short_and_odd_secrets_are_candidates(spark, text, values):
+    docs = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, source string")
+    assert [r.candidate for r in secret_scan.find_candidates(docs).orderBy("place").collect()] == values
