@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from echofleet.llm import (
     repeated_lines,
     repeated_passages,
     source_mixing,
+    token_alignment,
     toxicity,
+    vector_clusters,
 )
 
 
@@ -68,3 +72,19 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return repeated_passages.repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with exact distances and a digest of each centroid."""
+    clusters = vector_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fall together in each document.
+
+    ``tokenizers`` is the folder of their files, by default that of TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokenizers(_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return aligned.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
