@@ -4,8 +4,13 @@ Each language gets an interpolated Kneser-Ney model over the letters of its
 labelled documents, all of which are counted, and every n-gram stays in its
 model. Models are split by the last character but one into parts, which lie in
 files that each machine maps into memory, so that they can outgrow it. A text
-goes to the language whose model needs the fewest bits per character. Texts that even the best
-model finds harder than any labelled text are marked as rejected.
+goes to the language whose model needs the fewest bits per character.
+
+Texts that even the best model finds far too hard are marked as rejected. How
+hard texts of a known language can be is measured on labelled texts with
+models that were not trained on them: each half is scored by models of the
+other one. A text may lie twice as far above the typical one as the hardest
+of these, since few labelled texts seldom include the hardest there are.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ ORDER = 4
 #: N-grams from which a new part of the models begins; bounds what is built at once.
 PART_GRAMS = 2_000_000
 #: Characters' worth of average entropy mixed into a text's own, which steadies short texts.
-STEADY = 30
+STEADY = 100
 UNKNOWN = "und"
 
 _PAD = "\0" * (ORDER - 1)
@@ -175,10 +180,9 @@ class LanguageModels:
     typical: float = 0.0
     limit: float = float("inf")
 
-    def judge(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Language, score, steadied bits per character and whether the text is rejected."""
+    def measure(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The closest language, its score, the bits it needs for the text and the number of characters scored."""
         grams, sizes = _grams(texts)
-        letters = np.array([any(map(str.isalpha, t)) for t in texts], bool)
         best, score, bits = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
         if self.models and len(grams):
             distinct, place = np.unique(grams, return_inverse=True)
@@ -193,12 +197,21 @@ class LanguageModels:
                 sums = np.concatenate([[0], np.cumsum(need[place])])
                 total[k] = sums[ends] - sums[ends - sizes]
             mean = total / np.maximum(1, sizes)
-            best, low = mean.argmin(0), mean.min(0)
+            best, low, bits = mean.argmin(0), mean.min(0), total.min(0)
             score = 1 / np.exp2((low - mean) * np.sqrt(sizes)).sum(0)
-            bits = (total.min(0) + STEADY * self.typical) / (sizes + STEADY)
+        return best, score, bits, sizes
+
+    def judge(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and whether the text is rejected."""
+        letters = _with_letters(texts)
+        best, score, bits, sizes = self.measure(texts)
         known = letters & bool(self.models)
         names = [self.names[b] if k else UNKNOWN for b, k in zip(best, known)]
-        return names, np.where(known, score, 0.0), bits, ~letters | (bits > self.limit)
+        return names, np.where(known, score, 0.0), ~letters | ((bits + STEADY * self.typical) / (sizes + STEADY) > self.limit)
+
+
+def _with_letters(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, t)) for t in texts], bool)
 
 
 def held_out(id_col: Column) -> Column:
@@ -250,34 +263,50 @@ def _build(counts: DataFrame) -> LanguageModels:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModels:
-    """Models from (text, lang). Rows without a language or text are left out; no rows give no models."""
+    """Models from (text, lang). Rows without a language or text are left out; no rows give no models.
+
+    Repeated rows count as often as they occur. With labelled texts in one
+    half only, nothing but texts without a letter is rejected.
+    """
     ship_package(labelled.sparkSession)
-    labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")  # copies of a text stay together
+    labelled = labelled.filter("text is not null and lang is not null").select("text", "lang", half.alias("half"))
+    marked = labelled.select("text", F.concat("half", "lang").alias("lang"))
+    counts = marked.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     beside = F.shiftright("gram", 16).bitwiseAND(F.lit(0xFFFF)).cast("int")
-    found = _build(stored(counts.withColumn("beside", beside), "ngram-counts"))
-    if found.models:
-        known = labelled.sparkSession.sparkContext.broadcast(found)
-
-        def entropy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for _, texts in _text_groups(batch.column(0)):
-                    _, _, bits, none = known.value.judge(texts)
-                    size = np.array([len(t) for t in texts])
-                    yield pa.RecordBatch.from_arrays([pa.array(bits[~none]), pa.array(size[~none])], ["bits", "size"])
-
-        seen = labelled.select("text").mapInArrow(entropy, "bits double, size long").agg(
-            F.expr("percentile_approx(bits * (size + 30) / size, 0.5)"), F.max(F.col("bits") * (F.col("size") + STEADY) / F.col("size"))).first()
-        if seen[0] is not None:
-            found.typical, found.limit = float(seen[0]), float(seen[1])
+    halves = stored(counts.select(F.left("lang", F.lit(1)).cast("int").alias("half"), F.expr("substring(lang, 2)").alias("lang"), beside.alias("beside"), "gram", "n"), "ngram-counts")
+    found = _build(stored(halves.groupBy("lang", "beside", "gram").agg(F.sum("n").alias("n")), "ngram-counts"))
+    others = [_build(halves.filter(F.col("half") == 1 - h).drop("half")) for h in (0, 1)]
+    if all(other.models for other in others):
+        found.typical, found.limit = _hardness(labelled, others)
     return found
 
 
+def _hardness(labelled: DataFrame, others: list[LanguageModels]) -> tuple[float, float]:
+    """Typical bits per character and the rejection limit, each text measured by the models of the other half."""
+    known = labelled.sparkSession.sparkContext.broadcast(others)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for h, other in enumerate(known.value):
+                for _, texts in _text_groups(batch.column("text").filter(pa.compute.equal(batch.column("half"), h))):
+                    _, _, bits, sizes = other.measure(texts)
+                    usable = _with_letters(texts)
+                    yield pa.RecordBatch.from_arrays([pa.array(bits[usable]), pa.array(sizes[usable].astype(np.int64))], ["bits", "size"])
+
+    seen = stored(labelled.select("text", "half").mapInArrow(measure, "bits double, size long"), "text-entropy")
+    typical = seen.agg(F.expr("percentile_approx(bits / size, 0.5)")).first()[0]
+    if typical is None:
+        return 0.0, float("inf")
+    hardest = seen.agg(F.max((F.col("bits") + STEADY * typical) / (F.col("size") + STEADY))).first()[0]
+    return float(typical), float(2 * hardest - typical)
+
+
 def _judged(batches: Iterator[pa.RecordBatch], known, column: str) -> Iterator[tuple]:
     for batch in batches:
         names, scores, rejected = [], [], []
         for _, texts in _text_groups(batch.column(column)):
-            name, score, _, none = known.value.judge(texts)
+            name, score, none = known.value.judge(texts)
             names += name
             scores.append(score)
             rejected.append(none)

@@ -211,6 +211,17 @@ def test_no_labelled_text_is_rejected(spark):
     assert language_id.identify_languages(docs, language_id.fit_languages(docs)).filter("rejected").count() == 0
 
 
+def test_few_labels_reject_no_good_text(spark):
+    """Texts harder than the few labelled ones stay; random symbols of another script go."""
+    draw = random.Random(8)
+    vocabulary = _words(draw, 4000, "abcdefghijklmnop")
+    rows = [(i, " ".join(draw.choices(vocabulary, k=draw.randint(3, 60))), "plain" if i % 50 == 0 else None) for i in range(3000)]
+    noise = [(5000 + i, " ".join(_words(draw, 30, [chr(c) for c in range(0x4E00, 0x5E00)])), None) for i in range(20)]
+    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string")
+    rejected = language_id.identify_languages(docs, language_id.fit_languages(docs)).filter("rejected").select("doc_id").collect()
+    assert sorted(r.doc_id for r in rejected) == [i for i, *_ in noise]
+
+
 def test_toxicity_of_unseen_spellings(spark):
     draw = random.Random(2)
     usual = _words(draw, 80)  # ordinary words recur from text to text
