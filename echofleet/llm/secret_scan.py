@@ -91,13 +91,15 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int = 8, seed: int = 3) -> PipelineModel:
+def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int = 8, seed: int = 3) -> PipelineModel | None:
     """A forest from findings with a ``label`` (1 for a real secret), of which at most about 20,000 are used.
 
-    Findings without a label are left out; at least one must remain.
+    Findings without a label are left out; if none remain, there is no forest.
     """
     labelled = stored(findings.filter("label is not null"), "labelled-findings")
     share = max(1.0, labelled.count() / TRAINING_ROWS)
+    if labelled.isEmpty():
+        return None
     sample = labelled.filter(F.pmod(F.xxhash64("candidate", "before", "after"), F.lit(1_000_000)) < 1_000_000 / share)
     stages = [
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=512, binary=True),
@@ -108,7 +110,12 @@ def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 40, de
     return Pipeline(stages=stages).fit(describe(sample.withColumn("label", F.col("label").cast("double")), dictionary))
 
 
-def judge(findings: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
-    """The findings with ``score``, the forest's probability that a candidate is a secret."""
+def judge(findings: DataFrame, model: PipelineModel | None, dictionary: list[str]) -> DataFrame:
+    """The findings with ``score``, the forest's probability that a candidate is a secret.
+
+    Without a forest, or with one that has seen no secret, every score is 0.
+    """
+    if model is None:
+        return findings.withColumn("score", F.lit(0.0))
     scored = model.transform(describe(findings, dictionary))
-    return scored.select(*findings.columns, vector_to_array("probability")[1].alias("score"))
+    return scored.select(*findings.columns, F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"))

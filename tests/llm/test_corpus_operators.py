@@ -244,6 +244,8 @@ def test_secret_candidates(spark):
     model = secret_scan.train_filter(both.union(both).union(both), ["and"])
     scores = {r.doc_id: r.score for r in secret_scan.judge(both.drop("label"), model, ["and"]).collect()}
     assert scores[1] > 0.5 > scores[3]
+    for labels in (both.withColumn("label", F.lit(0)), both.limit(0)):  # no secret to learn from
+        assert [r.score for r in secret_scan.judge(both, secret_scan.train_filter(labels, ["and"]), ["and"]).collect()] == [0.0, 0.0]
 
 
 @pytest.mark.parametrize(("text", "values"), [  # made-up credentials

@@ -97,7 +97,7 @@ def test_words_give_the_tokens_of_whole_texts(files):
     texts = ["".join(draw.choices(PARTS, k=draw.randint(1, 9))) for _ in range(5000)]
     for text, got in zip(texts, aligner.texts(texts)):
         ids = a.encode(" " + text, add_special_tokens=False).ids
-        assert got == (aligner.align((" " + text).encode(), ids, aligner.b.encode(text)) or (0, 0, "", []))
+        assert got == (aligner.align((" " + text).encode(), ids, aligner.b.encode(text)) or (0, 0, "", b""))
 
 
 def test_no_documents(spark, files):
