@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofleet.functions.quantiles import exact_quantiles, grouped_approx_percentiles, grouped_exact_percentiles
-from echofleet.operators import anomaly, triage
+from echofleet.operators import anomaly, device_forests, triage
 from echofleet.operators import isolation_forest as iforest
 from echofleet.operators.marts import device_uptime_stats as uptime_stats
 from echofleet.operators.rolling import FEATURE_COLUMNS, rolling_features
@@ -236,3 +236,19 @@ def device_level_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh.replace("device_outlier_top5", out.filter(F.col("anomaly_score").isNotNull())
                .orderBy("anomaly_score", "device_id").limit(5))
     return out
+
+
+def per_device_anomaly_models(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Readings unusual for their own device, by a forest per device; the forests are kept as a table."""
+    wh = _telemetry_wh(spark, landing_dir)
+    p = FOREST_PARAMS
+    feats = features_table(wh)
+    forests = wh.materialize("device_forests", lambda: device_forests.fit_device_forests(
+        feats, FOREST_FEATURES, p["n_estimators"], p["max_samples"], p["seed"]), ["telemetry_features"], params=p)
+    raw = wh.materialize("device_forest_scores", lambda: device_forests.score_by_device(feats, forests, FOREST_FEATURES),
+                         ["device_forests"])
+    offsets = wh.materialize("device_forest_offsets", lambda: device_forests.device_offsets(raw, p["contamination"]),
+                             ["device_forest_scores"])
+    scored = raw.join(offsets, "device_id").withColumn("anomaly_score", F.col("raw_score") - F.col("offset"))
+    return anomaly.flag_below(scored, 0.0).select(
+        "device_id", "timestamp", "source_file", "line_no", "anomaly_score", "anomaly_flag")

@@ -80,6 +80,10 @@ class Version:
     partition_by: list[str] = field(default_factory=list)
     meta: dict = field(default_factory=dict)
 
+    def content(self) -> str:
+        """A digest of the stored rows; notes in ``meta`` don't change it."""
+        return hashlib.sha1(" ".join(self.segments).encode("utf-8")).hexdigest()
+
 
 class TableStore:
     """Named tables under one root folder."""

@@ -38,12 +38,12 @@ class Warehouse(TableStore):
 
     def materialize(self, name: str, build, sources: list[str], partition_by: list[str] | None = None,
                     sort_by: list[str] | None = None, params: dict | None = None) -> DataFrame:
-        """A derived table, rebuilt only when a source table has a new version.
+        """A derived table, rebuilt only when the rows of a source table have changed.
 
         ``build`` returns the DataFrame to store; the stored table is read back,
         so callers reuse written data instead of recomputing its lineage.
         """
-        stamp = {s: self.version(s).number for s in sources}
+        stamp = {s: self.version(s).content() for s in sources}
         wanted = {"sources": stamp, "params": params or {}}
         v = self.version(name)
         if v is None or v.meta.get("built_from") != wanted:
