@@ -39,7 +39,7 @@ def _batch_ts(run: LoadRun):
     return F.lit(run.batch_ts).cast("timestamp_ntz")
 
 
-def _quarantine(wh: Warehouse, name: str, dropped_lines: DataFrame, run: LoadRun) -> None:
+def quarantine(wh: Warehouse, name: str, dropped_lines: DataFrame, run: LoadRun) -> None:
     """Append newly dropped lines with their rules; lines already held are skipped."""
     dropped = dropped_lines.withColumn("rule", F.col("rules")[0]).withColumn("run_id", F.lit(run.run_id))
     table = f"quarantine_{name}"
@@ -75,7 +75,7 @@ def load_patients(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str]
     try:
         extracted = feed.count()
         validated = valid_lines.count()
-        _quarantine(wh, "patients", dropped, run)
+        quarantine(wh, "patients", dropped, run)
         rows = cleaning.patient_rows(valid_lines, order)
         if wh.exists(DIM_PATIENTS):
             rows = rows.join(wh.read(DIM_PATIENTS).select("patient_id"), "patient_id", "left_anti")
@@ -99,7 +99,7 @@ def load_exams(wh: Warehouse, feed: DataFrame, run: LoadRun, order: list[str] |
     try:
         extracted = feed.count()
         validated = valid_lines.count()
-        _quarantine(wh, "exams", dropped, run)
+        quarantine(wh, "exams", dropped, run)
         rows = cleaning.exam_rows(valid_lines, order)
         if wh.exists(FACT_EXAMS):
             rows = rows.join(wh.read(FACT_EXAMS).select("exam_id"), "exam_id", "left_anti")
@@ -128,7 +128,7 @@ def load_telemetry(wh: Warehouse, feed: DataFrame, run: LoadRun) -> int:
                                           F.max(F.to_date("timestamp")).alias("hi")).first()
         extracted = feed.count()
         validated = valid_lines.count()
-        _quarantine(wh, "telemetry", dropped, run)
+        quarantine(wh, "telemetry", dropped, run)
         rows = cleaning.clean_telemetry_values(valid_lines)
         current = wh.version(FACT_TELEMETRY)
         max_id = int(current.meta.get("max_telemetry_id", 0)) if current else 0

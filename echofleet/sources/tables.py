@@ -48,6 +48,12 @@ def files_state(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
     """Create a small text file; False when it exists and overwrite is off."""
     fs, hpath = _fs(spark, path)
