@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from echofleet import schemas
 from echofleet.operators import classify, metrics, quality
 from echofleet.plans.loading import loaded_warehouse
 from echofleet.plans.reports import modeling_table
 from echofleet.sources.feeds import read_feed
 from echofleet.sources.tables import path_exists
 from echofleet.sources.warehouse import Warehouse
-from echofleet.sources.writers import write_single_csv
+from echofleet.sources.writers import MISSING_TOKENS, write_single_csv
 
 LR_PARAMS = {"penalty": "l2", "C": "1.0", "max_iter": "1000", "class_weight": "balanced"}
 RF_PARAMS = {"n_estimators": "200", "max_depth": "8", "random_state": "42", "class_weight": "balanced"}
@@ -334,3 +335,32 @@ def compare_runs(runs: DataFrame) -> DataFrame:
     """One column per metric, one row per run."""
     long = runs.select("run_id", "experiment", "run_name", F.explode("metrics").alias("metric", "value"))
     return long.groupBy("run_id", "experiment", "run_name").pivot("metric").agg(F.first("value"))
+
+
+def read_records_file(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV file with columns in any order; those of scoring requests get their types, others stay text.
+
+    Fields that are empty or read NA, NaN or null are null. A value that its
+    column's type can't hold is an error, as is a missing model input.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    absent = [c for c in classify.CATEGORICAL + classify.NUMERIC if c not in raw.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the model inputs {', '.join(absent)}")
+    kinds = {f.name: f.dataType for f in schemas.FEEDS["score_requests"].fields}
+    value = lambda c: F.when(~F.col(f"`{c}`").isin("", *MISSING_TOKENS), F.col(f"`{c}`"))
+    return raw.select(*[value(c).cast(kinds.get(c, T.StringType())).alias(c) for c in raw.columns])
+
+
+def score_records(wh: Warehouse, path: str) -> DataFrame:
+    """Every record of a file with ``predicted_followup`` by the saved model added.
+
+    Records aren't checked or merged. Unknown categories count as none of the
+    known ones; without an age or a quality there is no prediction.
+    """
+    _, model = find_saved_model(wh)
+    records = read_records_file(wh.spark, path)
+    scored = classify.follow_up_probability(model, records.select(F.struct("*").alias("record"), *classify.CATEGORICAL, *classify.NUMERIC))
+    complete = F.col("record.age").isNotNull() & F.col("record.image_quality_score").isNotNull()
+    return scored.select("record.*", F.when(complete, (F.col("p") > 0.5).cast("int")).alias("predicted_followup"))

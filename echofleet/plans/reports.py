@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofleet.operators import marts, quality
+from echofleet.operators import marts, quality, resources
 from echofleet.plans.loading import loaded_warehouse
 from echofleet.sources.feeds import distinct_lines, landed_state, read_feed
 from echofleet.sources.warehouse import DIM_PATIENTS, FACT_EXAMS, FACT_TELEMETRY, Warehouse
@@ -164,3 +164,9 @@ def foreign_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def request_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     checked = quality.validate_requests(read_feed(spark, landing_dir, "score_requests"))
     return checked.select("request_id", "valid", "violations")
+
+
+def exam_resource_export(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loaded exams and registered devices as interchange records that refer to each other."""
+    wh = loaded_warehouse(spark, landing_dir, ("patients", "exams"))
+    return resources.linked_records(wh.exams(), read_feed(spark, landing_dir, "devices"))
