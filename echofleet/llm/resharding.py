@@ -47,7 +47,7 @@ class Layout:
             if files is None or files:
                 rows = spark.read.schema(self.schema).option("basePath", folder).parquet(*(files or [folder]))
                 parts.append(rows.select(_row(rows), SHARD, F.lit(folder).alias("folder"),
-                                         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+                                         _plain(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("place")))
         return reduce(DataFrame.union, parts)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -56,6 +56,11 @@ class Layout:
         return with_slots(rows, file_starts(rows)).select("row.*", SHARD, "slot")
 
 
+def _plain(path: Column) -> Column:
+    """A file path as readers take it. Spark gives it percent-encoded, but leaves a plus sign as it is."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _row(docs: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != SHARD]).alias("row")
 

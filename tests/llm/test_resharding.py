@@ -54,7 +54,7 @@ def _rows(n):
 
 def test_resharded_corpus(spark, scratch):
     docs = spark.createDataFrame(_rows(400), COLUMNS)
-    old = resharding.write_shards(docs, F.when(F.col("doc_id") < 250, 0).otherwise(F.col("doc_id") % 3 + 1), f"{scratch}/old")
+    old = resharding.write_shards(docs, F.when(F.col("doc_id") < 250, 0).otherwise(F.col("doc_id") % 3 + 1), f"{scratch}/old +1")
     new = resharding.reshard(spark, old, 6)
     rows = new.read(spark).collect()
     assert Counter((r["doc_id"], r["text"], r["file"], r["row"]) for r in rows) == Counter((i, t, f, r) for i, t, _, f, r in _rows(400))
