@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -37,7 +38,9 @@ WORDS = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 #: How a byte-level tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
+#: Texts aligned at once.
+TEXTS = 128
 #: A pair is one number: id A times this plus id B.
 PAIR = 1 << 20
 #: Texts that hold more than this share of all documents are joined apart.
@@ -74,15 +77,16 @@ class Aligner:
 
     def learn(self, words: set[str]) -> None:
         """B puts a blank before all it encodes: a word's own blank, or one to take away again."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
         new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = list(words)
         for word, b in zip(new, self.b.encode([w.removeprefix(" ") for w in new], num_threads=1)):
             b = [self.b.piece_to_id(BLANK)] if word == " " else b if word[0] == " " else b[1:]
             self.words[word] = self.align(word.encode("utf-8"), self.a.encode_ordinary(word), b)
 
     def align(self, raw: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Numbers of tokens, the groups as text and the linked pairs."""
+        """Numbers of tokens, the groups as text and the linked pairs as 64-bit numbers."""
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
             return None
@@ -96,7 +100,7 @@ class Aligner:
                 groups.append(f"{','.join(map(str, a[i:n]))}|{','.join(map(str, b[j:m]))}")
                 links.append(a[n - 1] * PAIR + b[m - 1])
                 i, j = n, m
-        return len(a), len(b), ";".join(groups), links
+        return len(a), len(b), ";".join(groups), struct.pack(f"={len(links)}q", *links)
 
     def texts(self, texts: list[str]) -> list[tuple]:
         """Alignment of each text with a blank before it; a text without tokens has zeros."""
@@ -106,10 +110,10 @@ class Aligner:
         for words in split:
             parts = [self.words[w] for w in words]
             if not parts or None in parts:
-                out.append((0, 0, "", []))
+                out.append((0, 0, "", b""))
             else:
                 n_a, n_b, groups, links = zip(*parts)
-                out.append((sum(n_a), sum(n_b), ";".join(groups), list(chain.from_iterable(links))))
+                out.append((sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
         return out
 
 
@@ -149,11 +153,11 @@ def align_texts(texts: DataFrame, byte_bpe: str, piece_model: bytes) -> DataFram
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*known.value)
         for batch in batches:
-            for part in range(0, batch.num_rows, 256):
-                some = batch.slice(part, 256)
+            for part in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(part, TEXTS)
                 n_a, n_b, groups, links = zip(*aligner.texts(some.column("text").to_pylist()))
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32)
-                pairs = pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(links), np.int64, ends[-1]))
+                ends = np.concatenate([[0], np.cumsum([len(x) // 8 for x in links])]).astype(np.int32)
+                pairs = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(links), np.int64))
                 marks = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
                 yield pa.RecordBatch.from_arrays(
                     [some.column("digest"), some.column("copies"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(marks, pa.string()), pairs],
