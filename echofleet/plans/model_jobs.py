@@ -298,18 +298,19 @@ def experiment_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     wh = loaded_warehouse(spark, landing_dir)
     evaluation(wh)
-    v = wh.version("experiment_runs")
-    if not (v and v.meta.get("anomaly_runs")):
-        record_anomaly_runs(wh, anomaly_jobs)
-        wh.set_meta("experiment_runs", {"anomaly_runs": True})
+    record_anomaly_runs(wh, anomaly_jobs)
     return wh.read("experiment_runs")
 
 
 def record_anomaly_runs(wh: Warehouse, anomaly_jobs) -> None:
+    """Add a run per contamination level for each newly fitted forest; one already recorded adds nothing."""
     from echofleet.functions.quantiles import exact_quantiles
     from echofleet.operators import anomaly
 
     scored = anomaly_jobs.forest_scored(wh)
+    forest, recorded = wh.version("forest_scores").content(), wh.version("experiment_runs")
+    if recorded and recorded.meta.get("anomaly_runs_of") == forest:
+        return
     raw = scored.select("device_id", "raw_score")
     levels = anomaly.SWEEP_LEVELS
     offsets = exact_quantiles(raw, "raw_score", levels)
@@ -329,6 +330,7 @@ def record_anomaly_runs(wh: Warehouse, anomaly_jobs) -> None:
         rows.append((run_id, "telemetry_anomaly_detection", f"contamination_{c}", now, params, m))
         write_single_csv(anomaly.order_summary(summary), f"{wh.root}/artifacts/anomaly/{run_id}")
     append_runs(wh, rows)
+    wh.set_meta("experiment_runs", {"anomaly_runs_of": forest})
 
 
 def compare_runs(runs: DataFrame) -> DataFrame:

@@ -170,3 +170,10 @@ def exam_resource_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Loaded exams and registered devices as interchange records that refer to each other."""
     wh = loaded_warehouse(spark, landing_dir, ("patients", "exams"))
     return resources.linked_records(wh.exams(), read_feed(spark, landing_dir, "devices"))
+
+
+def telemetry_extract(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every stored reading's values in device and time order, as scoring tools outside Spark take them."""
+    stored = loaded_warehouse(spark, landing_dir, ("telemetry",)).telemetry()
+    return stored.select("device_id", "timestamp", "cpu_utilization", "memory_utilization", "error_count",
+                         "uptime_flag").orderBy("device_id", "timestamp")
