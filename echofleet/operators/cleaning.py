@@ -75,11 +75,6 @@ def valid(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("rules") == 0).drop("rules")
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """Dropped lines with the first rule that dropped them and all rules broken."""
-    return checked.filter(F.size("rules") > 0).withColumn("rule", F.col("rules")[0])
-
-
 def keep_first(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """First row per key in the given order (the order must be total)."""
     keys = [key] if isinstance(key, str) else key

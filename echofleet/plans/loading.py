@@ -160,16 +160,6 @@ def assert_unique(df: DataFrame, key: list[str], label: str) -> None:
 
 # Jobs over a landing folder -------------------------------------------------
 
-def load_all(spark: SparkSession, landing_dir: str, wh: Warehouse | None = None, run: LoadRun | None = None):
-    """Patients, then exams, then telemetry; returns the warehouse and the run."""
-    wh = wh or Warehouse.for_landing(spark, landing_dir)
-    run = run or LoadRun()
-    load_patients(wh, read_feed(spark, landing_dir, "patient_feed"), run)
-    load_exams(wh, read_feed(spark, landing_dir, "exam_feed"), run)
-    load_telemetry(wh, read_feed(spark, landing_dir, "telemetry_feed"), run)
-    return wh, run
-
-
 def loaded_warehouse(spark: SparkSession, landing_dir: str, feeds=("patients", "exams", "telemetry")) -> Warehouse:
     """The warehouse of a landing folder with the given feeds loaded.
 

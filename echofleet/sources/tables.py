@@ -139,14 +139,6 @@ class TableStore:
         df = reader.schema(full).parquet(*paths)
         return df.select(*[f.name for f in v.schema.fields])
 
-    def _segment_frame(self, name: str, seg: str, schema: T.StructType) -> DataFrame:
-        base = f"{self.path(name)}/data"
-        if not path_exists(self.spark, f"{base}/seg={seg}"):
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(list(schema.fields) + [T.StructField("seg", T.StringType())])
-        df = self.spark.read.option("basePath", base).schema(full).parquet(f"{base}/seg={seg}")
-        return df.select(*[f.name for f in schema.fields])
-
     def _commit(self, name: str, version: Version) -> None:
         doc = {
             "segments": version.segments,

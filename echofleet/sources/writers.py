@@ -84,13 +84,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("nullValue", "NA").option("nanValue", "NaN").csv(path))
 
 
-def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed bulk load: columns bound by position, header line skipped, any
-    malformed line fails the load."""
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("mode", "FAILFAST").csv(path))
-
-
 def _small(headers: DataFrame, limit: int = 200_000) -> bool:
     """Broadcast the per-file header table only when its row count is checked small."""
     return headers.count() <= limit

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from echofleet.functions.columns import default_source, joined_names, percent_label
 from echofleet.operators import marts
-from echofleet.sources.writers import read_csv_inferred, read_csv_positional
+from echofleet.plans.staging import read_positional
+from echofleet.sources.writers import read_csv_inferred
 
 
 def test_csv_inferred_and_positional(spark, scratch):
@@ -22,7 +23,7 @@ def test_csv_inferred_and_positional(spark, scratch):
     with open(path, "w") as f:
         f.write("patient_id,age,sex\n1,40,M\n2,x,F\n")
     with pytest.raises(Exception):
-        read_csv_positional(spark, path, schema).collect()
+        read_positional(spark, path, schema).collect()
     with pytest.raises(FileNotFoundError):
         read_csv_inferred(spark, os.path.join(scratch, "missing.csv"))
 
