@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ WINDOW = 10
 SHINGLE = 3
 #: Benchmark words that one scan of the corpus searches for; more take more scans.
 BLOCK_WORDS = 2_000_000
+#: Possible windows that are compared with a text at a time.
+CANDIDATES = 1_000_000
 
 
 class _Lookup:
@@ -47,8 +50,35 @@ class _Lookup:
         return maybe[known], place[known]
 
 
-def _windows(texts: list[str | None]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By length: the words of every distinct window (one per row) and, of each, the item's number."""
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[k]`` consecutive numbers from ``starts[k]``, for every k."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class _Holders(NamedTuple):
+    """The items of each window: window k stands in ``items[first[k]:first[k + 1]]``."""
+
+    first: np.ndarray
+    items: np.ndarray
+
+    def of(self, windows: np.ndarray) -> np.ndarray:
+        """Distinct items that hold one of the windows."""
+        windows = np.unique(windows)
+        return np.unique(self.items[_spread(self.first[windows], self.first[windows + 1] - self.first[windows])])
+
+
+def _distinct(words: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, _Holders]:
+    """Each window once, with the items that hold it."""
+    hashes = grams(words.reshape(-1), words.shape[1])[:: words.shape[1]]
+    order = np.lexsort((items, hashes))
+    new = np.append(True, np.diff(hashes[order]) != 0)
+    once = new | np.append(True, np.diff(items[order]) != 0)
+    order, new = order[once], new[once]
+    return words[order[new]], _Holders(np.append(np.flatnonzero(new), len(order)), items[order])
+
+
+def _windows(texts: list[str | None]) -> dict[int, tuple[np.ndarray, _Holders]]:
+    """By length: the words of every distinct window (one per row), and the numbers of the items that hold it."""
     rows: dict[int, list] = {}
     for words in words_of(pa.array(texts, pa.string()), ALPHANUMERIC):
         for k, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
@@ -56,7 +86,7 @@ def _windows(texts: list[str | None]) -> dict[int, tuple[np.ndarray, np.ndarray]
                 size = min(WINDOW, int(b - a))
                 view = np.lib.stride_tricks.sliding_window_view(words.hashes[a:b], size)
                 rows.setdefault(size, []).append((view, np.full(len(view), words.first + k)))
-    return {size: (np.concatenate([v for v, _ in parts]), np.concatenate([i for _, i in parts])) for size, parts in rows.items()}
+    return {size: _distinct(np.concatenate([v for v, _ in parts]), np.concatenate([i for _, i in parts])) for size, parts in rows.items()}
 
 
 def _window_shingles(windows: np.ndarray) -> np.ndarray:
@@ -89,8 +119,8 @@ def _counts(texts: DataFrame, shingles: dict[int, np.ndarray]) -> dict[int, np.n
     return out
 
 
-def _index(texts: DataFrame, windows: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
-    """For each window length: sorted rarest shingles, and the windows and offsets they stand for."""
+def _index(texts: DataFrame, windows: dict[int, tuple[np.ndarray, _Holders]]) -> list[tuple]:
+    """For each window length: sorted rarest shingles, the windows and offsets they stand for, and the windows' items."""
     shingles = {length: _window_shingles(w) for length, (w, _) in windows.items()}
     by_size: dict[int, list[np.ndarray]] = {}
     for length, s in shingles.items():
@@ -98,38 +128,38 @@ def _index(texts: DataFrame, windows: dict[int, tuple[np.ndarray, np.ndarray]])
     distinct = {size: np.unique(np.concatenate(parts)) for size, parts in by_size.items()}
     counts = _counts(texts, distinct)
     out = []
-    for length, (words, items) in windows.items():
+    for length, (words, holders) in windows.items():
         size = min(SHINGLE, length)
         rarest = counts[size][np.searchsorted(distinct[size], shingles[length])].argmin(1)
         prefix = shingles[length][np.arange(len(words)), rarest]
         order = np.argsort(prefix, kind="stable")
         keys, first = np.unique(prefix[order], return_index=True)
-        out.append((size, length, keys, np.append(first, len(order)), words[order], items[order], rarest[order]))
+        out.append((size, length, keys, np.append(first, len(order)), words[order], order, rarest[order], holders))
     return out
 
 
-def _matches(words: Words, index: list[tuple], lookups: list[_Lookup]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Verified occurrences in a group of rows: first word, end word, item number."""
-    starts, ends, items = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0, int)]
-    shingles = {size: grams(words.hashes, size) for size in {entry[0] for entry in index}}
-    for (size, length, _, first, known, item, offset), lookup in zip(index, lookups):
-        at, place = lookup.find(shingles[size])
-        if not len(at):
-            continue
-        many = first[place + 1] - first[place]
-        window = np.repeat(first[place] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        at = np.repeat(at, many)
-        start = at - offset[window]
-        row = np.searchsorted(words.bounds, at, "right") - 1
-        fits = (start >= words.bounds[row]) & (start + length <= words.bounds[row + 1])
-        start, window = start[fits], window[fits]
-        same = np.ones(len(start), bool)
+def _matches(words: Words, entry: tuple, lookup: _Lookup, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Verified occurrences of windows of one length in a group of rows: first word and window number.
+
+    Candidates are compared in parts, so that a shingle which both sides repeat
+    takes time but no memory. At most one window fits at each word.
+    """
+    _, length, _, first, known, number, offset, _ = entry
+    at, place = lookup.find(shingles)
+    many = first[place + 1] - first[place]
+    parts = np.searchsorted(np.cumsum(many), np.arange(CANDIDATES, many.sum(), CANDIDATES))
+    starts, windows = [np.empty(0, int)], [np.empty(0, int)]
+    for part in np.split(np.arange(len(at)), parts):
+        window = _spread(first[place[part]], many[part])
+        here = np.repeat(at[part], many[part])
+        start = here - offset[window]
+        row = np.searchsorted(words.bounds, here, "right") - 1
+        fits = np.flatnonzero((start >= words.bounds[row]) & (start + length <= words.bounds[row + 1]))
         for k in range(length):
-            same &= words.hashes[start + k] == known[window, k]
-        starts.append(start[same])
-        ends.append(start[same] + length)
-        items.append(item[window[same]])
-    return np.concatenate(starts), np.concatenate(ends), np.concatenate(items)
+            fits = fits[words.hashes[start[fits] + k] == known[window[fits], k]]
+        starts.append(start[fits])
+        windows.append(number[window[fits]])
+    return np.concatenate(starts), np.concatenate(windows)
 
 
 def _prepare(docs: DataFrame, text_col: str, items: DataFrame, item_col: str, item_text: str) -> list:
@@ -158,16 +188,21 @@ def _scan(batches: Iterator[pa.RecordBatch], block, column: str) -> Iterator[tup
         for words in words_of(batch.column(column), ALPHANUMERIC):
             rows = len(words.bounds) - 1
             n_words[words.first : words.first + rows] = np.diff(words.bounds)
-            starts, ends, items = _matches(words, index, lookups)
-            owner = np.searchsorted(words.bounds, starts, "right") - 1
+            shingles = {size: grams(words.hashes, size) for size in {entry[0] for entry in index}}
+            hits = [_matches(words, entry, lookup, shingles[entry[0]]) for entry, lookup in zip(index, lookups)]
+            starts = np.concatenate([np.empty(0, int), *(start for start, _ in hits)])
+            ends = np.concatenate([np.empty(0, int), *(start + entry[1] for entry, (start, _) in zip(index, hits))])
             order = np.argsort(starts, kind="stable")
-            for row in np.unique(owner):
-                base, mine = words.bounds[row], order[owner[order] == row]
-                last = np.maximum.accumulate(ends[mine])
-                new = np.append(True, starts[mine][1:] > last[:-1])
-                close = np.append(np.flatnonzero(new)[1:] - 1, len(mine) - 1)
-                spans[words.first + row] = [{"start": int(a - base), "end": int(b - base)} for a, b in zip(starts[mine][new], last[close])]
-                found[words.first + row] = sorted({names[i] for i in np.unique(items[mine])})
+            starts, ends = starts[order], ends[order]
+            cuts = np.searchsorted(starts, words.bounds)
+            for row in np.flatnonzero(np.diff(cuts)):
+                base, first, end = words.bounds[row], starts[cuts[row] : cuts[row + 1]], ends[cuts[row] : cuts[row + 1]]
+                last = np.maximum.accumulate(end)
+                new = np.append(True, first[1:] > last[:-1])
+                close = np.append(np.flatnonzero(new)[1:] - 1, len(first) - 1)
+                spans[words.first + row] = [{"start": int(a - base), "end": int(b - base)} for a, b in zip(first[new], last[close])]
+                held = [entry[-1].of(window[(start >= base) & (start < words.bounds[row + 1])]) for entry, (start, window) in zip(index, hits)]
+                found[words.first + row] = sorted({names[i] for i in np.concatenate(held)})
         yield batch, n_words, spans, found
 
 
