@@ -1,23 +1,26 @@
-"""Long passages that several documents share, found window by window.
-
-A word belongs to a shared passage if some window of 50 words around it also
-stands in another document. Hashes of all windows would outgrow the texts, so
-they are worked out in two steps. Each window belongs to its minimiser: the
-word position whose eight-word hash is the lowest of the window's first
-sixteen. The choice depends on the window alone, so its copies have the same
-minimiser and also the same 35 words from there on. Minimisers whose 35 words
-occur in one document only are dropped by hash. Where all copies of a minimiser
-have the same windows, these are shared as they are. Only where copies differ,
-at the ends of passages and around edits, is every window compared by its own
-hash.
-
-Groups are never listed: a hash keeps its lowest and highest document, which
-are different ones if it is shared.
+"""Long passages that several documents share, found with a sparse suffix array.
+
+Of each document's suffixes, only those that begin at a minimiser are kept: the
+word position whose eight-word hash is the lowest of sixteen in a row. The
+choice depends on the words alone, so the copies of a 50-word window keep the
+same suffix, which begins in the window's first sixteen words and shares at
+least 35 words with its copies. Suffixes whose 35 words occur in one document
+only are dropped by hash.
+
+The others get the fifteen words that follow and the fifteen before. Equal ones
+become one row with its lowest and highest document, so passages with very many
+copies cost little. The rows are sorted, and neighbours are compared: their
+match is extended to the right and left, and counts from 50 words on. That is
+complete while only two different suffixes begin with the same 35 words. Where
+there are more, or where they may lie in two tasks, the longest match need not
+be a neighbour, so these suffixes are compared by the hashes of their 50-word
+windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofleet.llm.storage import stored
-from echofleet.llm.words import NOT_SPACE, Words, grams, mix, words_of
+from echofleet.llm.words import NOT_SPACE, grams, mix, text_bytes, words_of
 from echofleet.session import ship_package
 
 #: Words from which a shared passage is reported.
@@ -34,6 +37,8 @@ LEAST_WORDS = 50
 SEED, RIVALS = 8, 16
 #: Words that every copy of a window shares from its minimiser on.
 SURE = LEAST_WORDS - RIVALS + 1
+#: Words kept on either side of those; a longer match has its next minimiser within them.
+MORE = RIVALS - 1
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
@@ -49,46 +54,121 @@ def _minimisers(hashes: np.ndarray) -> np.ndarray:
     return (ranks & _PLACE).astype(np.int64)
 
 
-def _window_groups(words: Words) -> tuple[np.ndarray, ...]:
-    """Row, first window, number of windows, minimiser hash and hash of all the words, for each minimiser."""
-    windows = grams(words.hashes, LEAST_WORDS)
-    at = np.arange(len(windows))
-    row = np.searchsorted(words.bounds, at, "right") - 1
-    at = at[at + LEAST_WORDS <= words.bounds[row + 1]]
-    if not len(at):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
-    lowest = _minimisers(words.hashes)[at]
-    new = np.flatnonzero(np.diff(lowest, prepend=-1))
-    first, last, lowest = at[new], at[np.append(new[1:], len(at)) - 1], lowest[new]
-    # The first and the last window overlap, so together they hold all words of the group.
-    shape = ((lowest - first) * RIVALS + last - first).astype(np.uint64)
-    return row[first], first, last - first + 1, grams(words.hashes, SURE)[lowest], mix(mix(windows[first] + shape) + windows[last])
-
-
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The minimisers of every document."""
+    """The kept suffixes of every document: hash of the first words, document and position."""
     for batch in batches:
         who = batch.column("who").to_numpy()
         for words in words_of(batch.column("text"), NOT_SPACE):
-            row, first, n, head, block = _window_groups(words)
+            window = np.arange(max(0, len(words.hashes) - LEAST_WORDS + 1))
+            row = np.searchsorted(words.bounds, window, "right") - 1
+            inside = window + LEAST_WORDS <= words.bounds[row + 1]
+            if not inside.any():
+                continue
+            at, first = np.unique(_minimisers(words.hashes)[window[inside]], return_index=True)
+            row = row[inside][first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(head.view(np.int64)), pa.array(block.view(np.int64)), pa.array(who[words.first + row]),
-                 pa.array((first - words.bounds[row]).astype(np.int32)), pa.array(n.astype(np.int32))],
-                ["head", "block", "who", "start", "n"])
+                [pa.array(grams(words.hashes, SURE)[at].view(np.int64)), pa.array(who[words.first + row]),
+                 pa.array((at - words.bounds[row]).astype(np.int32))], ["head", "who", "at"])
+
+
+def _packed(words: np.ndarray) -> pa.Array:
+    """Rows of ``MORE`` short word hashes as binary values."""
+    offsets = np.arange(len(words) + 1, dtype=np.int32) * (4 * MORE)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words))])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the chosen windows of every document."""
+def _unpacked(column: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(column)
+    return np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), np.uint32).reshape(-1, MORE)
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chosen suffixes with the words after and, in reverse, before the first ones; 0 stands beyond the text."""
+    step = np.arange(MORE)
     for batch in batches:
         who, chosen = batch.column("who").to_numpy(), batch.column("chosen")
         for words in words_of(batch.column("text"), NOT_SPACE):
             own = chosen.slice(words.first, len(words.bounds) - 1)
             row = np.repeat(np.arange(len(own)), pa.compute.list_value_length(own).to_numpy())
-            first, n = (pa.compute.struct_field(own.flatten(), k).to_numpy().astype(np.int64) for k in ("start", "n"))
-            row, start = np.repeat(row, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            hashes = grams(words.hashes, LEAST_WORDS)[words.bounds[row] + start]
+            place = own.flatten().to_numpy().astype(np.int64)
+            at = (words.bounds[row] + place)[:, None]
+            short = (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            after, before = at + SURE + step, at - 1 - step
+            after = np.where(after < words.bounds[row + 1][:, None], short[np.minimum(after, len(short) - 1)], np.uint32(0))
+            before = np.where(before >= words.bounds[row][:, None], short[before], np.uint32(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(who[words.first + row]), pa.array(start.astype(np.int32))], ["hash", "who", "start"])
+                [pa.array(who[words.first + row]), pa.array(place.astype(np.int32)),
+                 pa.array(grams(words.hashes, SURE)[at[:, 0]].view(np.int64)), _packed(after), _packed(before)],
+                ["who", "at", "head", "after", "before"])
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of words that rows of two tables share at their start."""
+    return np.logical_and.accumulate((a == b) & (a != 0), 1).sum(1)
+
+
+def _running(words: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, ... words of each row."""
+    out = np.zeros((len(words), MORE + 1), np.uint64)
+    for k in range(MORE):
+        out[:, k + 1] = mix(out[:, k] + words[:, k])
+    return out
+
+
+def _matches(rows: list[np.ndarray], begin: int, end: int, split: list[int]) -> pa.RecordBatch:
+    """What the rows from ``begin`` to ``end`` share with others, or their windows if neighbours can't tell.
+
+    ``split`` lists first words whose suffixes may also lie in other tasks.
+    """
+    head, low, high, key, after, before = rows
+    same = head[1:] == head[:-1]
+    crowd = np.isin(head, split)
+    for k in range(3):
+        crowd[k : len(head) - 2 + k] |= same[:-1] & same[1:]
+    mine = np.zeros(len(head), bool)
+    mine[begin:end] = True
+
+    copied = np.flatnonzero(mine & (low != high))
+    parts = [(copied, _common(before[copied], before[copied]), _common(after[copied], after[copied]), copied, None)]
+    pair = np.flatnonzero(same & ~crowd[1:])
+    left, right = _common(before[pair], before[pair + 1]), _common(after[pair], after[pair + 1])
+    for one, other in ((pair, pair + 1), (pair + 1, pair)):
+        use = mine[one] & (low[one] == high[one]) & ((low[other] != low[one]) | (high[other] != low[one]))
+        parts.append((one[use], left[use], right[use], other[use], None))
+    crowd = np.flatnonzero(mine & crowd)
+    n_before, n_after = (before[crowd] != 0).sum(1), (after[crowd] != 0).sum(1)
+    h_before, h_after = _running(before[crowd]), _running(after[crowd])
+    for k in range(MORE + 1):
+        use = (n_before >= k) & (n_after >= MORE - k)
+        window = mix(mix(head[crowd].view(np.uint64) + h_before[:, k]) + h_after[:, MORE - k] + np.uint64(k))[use]
+        parts.append((crowd[use], np.full(use.sum(), k), np.full(use.sum(), MORE - k), crowd[use], window.view(np.int64)))
+
+    columns = []
+    for own, left, right, other, window in parts:
+        long = left + right >= MORE
+        own, left, right, other = own[long], left[long], right[long], other[long]
+        window = pa.nulls(len(own), pa.int64()) if window is None else pa.array(window)
+        columns.append([pa.array(key[own]), pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32)),
+                        pa.array(low[other]), pa.array(high[other]), window])
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*columns)], ["key", "left", "right", "low", "high", "window"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare sorted suffixes with their neighbours; two rows on either side are kept across batches."""
+    rows, done, split = None, 0, []
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            new = [batch.column(c).to_numpy() for c in ("head", "low", "high", "key")] + [_unpacked(batch.column(c)) for c in ("after", "before")]
+            rows = [np.concatenate(c) for c in zip(rows, new)] if rows else new
+            split = split or [rows[0][0]]
+        if not rows:
+            continue
+        if batch is None:
+            split.append(rows[0][-1])
+        end = len(rows[0]) if batch is None else max(done, len(rows[0]) - 2)
+        yield _matches(rows, done, end, split)
+        keep = max(0, end - 2)
+        rows, done = [c[keep:] for c in rows], end - keep
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,25 +183,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("who"), F.col(text_col).alias("text"))
     texts = rows.select("who", "text")
-    ends = F.min("who").alias("low"), F.max("who").alias("high")
-    other = F.when(F.col("who") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other")
-
-    marks = stored(texts.mapInArrow(_marks, "head long, block long, who long, start int, n int"), "window-groups")
-    heads = marks.groupBy("head").agg(*ends, (F.min("block") == F.max("block")).alias("same")).filter("low != high")
-    shared = stored(marks.join(stored(heads, "shared-heads"), "head").select("who", "start", "n", "same", other), "shared-groups")
-    chosen = shared.filter("not same").groupBy("who").agg(F.collect_set(F.struct("start", "n")).alias("chosen"))
-    windows = stored(texts.join(chosen, "who").mapInArrow(_windows, "hash long, who long, start int"), "windows")
-    hashes = stored(windows.groupBy("hash").agg(*ends).filter("low != high"), "shared-windows")
-    spans = shared.filter("same").select("who", "start", "n", "other").unionByName(
-        windows.join(hashes, "hash").select("who", "start", F.lit(1).alias("n"), other))
+    ends = F.min("low").alias("low"), F.max("high").alias("high")
+
+    marks = stored(texts.mapInArrow(_marks, "head long, who long, at int"), "suffix-marks")
+    heads = stored(marks.groupBy("head").agg(F.min("who").alias("low"), F.max("who").alias("high")).filter("low != high").select("head"), "shared-heads")
+    chosen = marks.join(heads, "head", "left_semi").groupBy("who").agg(F.collect_set("at").alias("chosen"))
+    suffixes = stored(
+        texts.join(chosen, "who").mapInArrow(_suffixes, "who long, at int, head long, after binary, before binary")
+        .withColumn("key", F.xxhash64("head", "after", "before")), "suffixes")
+    order = ["head", "after", "before"]
+    distinct = stored(suffixes.groupBy(*order, "key").agg(F.min("who").alias("low"), F.max("who").alias("high")), "distinct-suffixes")
+    compared = stored(distinct.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _compare, "key long, left int, right int, low long, high long, window long"), "compared-suffixes")
+    windows = compared.filter("window is not null")
+    shared = windows.groupBy("window").agg(*ends).filter("low != high")
+    matches = compared.filter("window is null").drop("window").unionByName(
+        windows.filter("low = high").drop("low", "high").join(shared, "window").drop("window"))
+    spans = suffixes.select("key", "who", "at").join(matches, "key").select(
+        "who", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + SURE + F.col("right")).alias("end"),
+        F.when(F.col("who") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
     order = Window.partitionBy("who").orderBy("start")
-    end = F.col("start") + F.col("n") + (LEAST_WORDS - 1)
-    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     passages = (
         spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
         .withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("who", "passage").agg(F.min("start").alias("start_word"), F.max(end).alias("end_word"), F.min("other").alias("other"))
+        .groupBy("who", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other").alias("other"))
     )
     ids = stored(rows.select("who", "doc_id").distinct(), "document-ids")
     return (
