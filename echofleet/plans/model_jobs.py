@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from echofleet import schemas
 from echofleet.operators import classify, metrics, quality
+from echofleet.operators.inputs import input_selection, typed_by_values
 from echofleet.plans.loading import loaded_warehouse
 from echofleet.plans.reports import modeling_table
 from echofleet.sources.feeds import read_feed
 from echofleet.sources.tables import path_exists
 from echofleet.sources.warehouse import Warehouse
-from echofleet.sources.writers import MISSING_TOKENS, write_single_csv
+from echofleet.sources.writers import read_text_csv, write_single_csv
 
 LR_PARAMS = {"penalty": "l2", "C": "1.0", "max_iter": "1000", "class_weight": "balanced"}
 RF_PARAMS = {"n_estimators": "200", "max_depth": "8", "random_state": "42", "class_weight": "balanced"}
@@ -43,6 +44,23 @@ def training_rows(wh: Warehouse) -> DataFrame:
     return split_table(wh).filter(F.col("split") == "train")
 
 
+def selected_inputs(wh: Warehouse) -> DataFrame:
+    """What each column of the exported modeling table is to the classifiers; stored."""
+    table, path = modeling_table(wh), f"{wh.root}/exports/model_inputs"
+
+    def build():
+        write_single_csv(table, path)
+        return input_selection(typed_by_values(read_text_csv(wh.spark, path)))
+
+    return wh.materialize("model_input_selection", build, ["modeling_dataset"])
+
+
+def training_inputs(wh: Warehouse) -> classify.Inputs:
+    """The selected columns, in the table's order."""
+    rows = selected_inputs(wh).orderBy("position").collect()
+    return classify.Inputs(*[[r["column_name"] for r in rows if r["kind"] == kind] for kind in ("categorical", "numeric")])
+
+
 def weights_table(wh: Warehouse) -> DataFrame:
     split = split_table(wh)
     return wh.materialize("class_weights", lambda: classify.class_weights(split.filter(F.col("split") == "train")),
@@ -55,7 +73,7 @@ def encoder(wh: Warehouse) -> PipelineModel:
     stamp = str(wh.version("modeling_split").number)
     marker = f"{path}/_built_from_{stamp}"
     if not path_exists(wh.spark, marker):
-        classify.fit_encoder(training_rows(wh)).write().overwrite().save(path)
+        classify.fit_encoder(training_rows(wh), training_inputs(wh)).write().overwrite().save(path)
         wh.spark.createDataFrame([(stamp,)], "v string").write.mode("overwrite").parquet(marker)
     return PipelineModel.load(path)
 
@@ -79,7 +97,7 @@ def train_models(wh: Warehouse) -> dict:
     if path_exists(wh.spark, marker):
         _FITTED[key] = {m: PipelineModel.load(p) for m, p in paths.items()}
         return _FITTED[key]
-    weights = weights_table(wh)
+    weights, inputs = weights_table(wh), training_inputs(wh)
     train = classify.with_weights(split.filter(F.col("split") == "train"), weights)
     stats = train.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()
     cores = wh.spark.sparkContext.defaultParallelism
@@ -87,8 +105,8 @@ def train_models(wh: Warehouse) -> dict:
     # The regression runs many small iteration jobs; fitting the forest
     # beside it uses the cores those jobs leave idle. Both fits are seeded.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        lr_fit = pool.submit(classify.fit_classifier, train, classify.logistic_regression(stats["w"]))
-        rf_fit = pool.submit(classify.fit_classifier, train, classify.random_forest())
+        lr_fit = pool.submit(classify.fit_classifier, train, classify.logistic_regression(stats["w"]), inputs=inputs)
+        rf_fit = pool.submit(classify.fit_classifier, train, classify.random_forest(), inputs=inputs)
         fitted = {"logistic_regression": lr_fit.result(), "random_forest": rf_fit.result()}
     train.unpersist()
     for m, model in fitted.items():
@@ -185,6 +203,11 @@ def stratified_split(spark: SparkSession, landing_dir: str) -> DataFrame:
     return split_table(_exam_wh(spark, landing_dir)).select("exam_id", "target", "split")
 
 
+def model_input_selection(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The classifiers' inputs: a column added to the modeling table becomes one by its type alone."""
+    return selected_inputs(_exam_wh(spark, landing_dir))
+
+
 def one_hot_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = _exam_wh(spark, landing_dir)
     return classify.one_hot_table(split_table(wh), encoder(wh))
@@ -339,30 +362,29 @@ def compare_runs(runs: DataFrame) -> DataFrame:
     return long.groupBy("run_id", "experiment", "run_name").pivot("metric").agg(F.first("value"))
 
 
-def read_records_file(spark: SparkSession, path: str) -> DataFrame:
+def read_records_file(spark: SparkSession, path: str, inputs: classify.Inputs = classify.REQUEST_INPUTS) -> DataFrame:
     """A header CSV file with columns in any order; those of scoring requests get their types, others stay text.
 
     Fields that are empty or read NA, NaN or null are null. A value that its
     column's type can't hold is an error, as is a missing model input.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
-    absent = [c for c in classify.CATEGORICAL + classify.NUMERIC if c not in raw.columns]
+    raw = read_text_csv(spark, path)
+    absent = [c for c in inputs.categorical + inputs.numeric if c not in raw.columns]
     if absent:
         raise ValueError(f"{path} lacks the model inputs {', '.join(absent)}")
     kinds = {f.name: f.dataType for f in schemas.FEEDS["score_requests"].fields}
-    value = lambda c: F.when(~F.col(f"`{c}`").isin("", *MISSING_TOKENS), F.col(f"`{c}`"))
-    return raw.select(*[value(c).cast(kinds.get(c, T.StringType())).alias(c) for c in raw.columns])
+    return raw.select(*[F.col(f"`{c}`").cast(kinds.get(c, T.StringType())).alias(c) for c in raw.columns])
 
 
 def score_records(wh: Warehouse, path: str) -> DataFrame:
     """Every record of a file with ``predicted_followup`` by the saved model added.
 
     Records aren't checked or merged. Unknown categories count as none of the
-    known ones; without an age or a quality there is no prediction.
+    known ones; without all of the model's numbers there is no prediction.
     """
     _, model = find_saved_model(wh)
-    records = read_records_file(wh.spark, path)
-    scored = classify.follow_up_probability(model, records.select(F.struct("*").alias("record"), *classify.CATEGORICAL, *classify.NUMERIC))
-    complete = F.col("record.age").isNotNull() & F.col("record.image_quality_score").isNotNull()
+    inputs = classify.inputs_of(model)
+    records = read_records_file(wh.spark, path, inputs)
+    scored = classify.follow_up_probability(model, records.select(F.struct("*").alias("record"), *inputs.categorical, *inputs.numeric))
+    complete = F.forall(F.array(F.lit(0.0), *[F.col(f"record.{c}").cast("double") for c in inputs.numeric]), F.isnotnull)
     return scored.select("record.*", F.when(complete, (F.col("p") > 0.5).cast("int")).alias("predicted_followup"))

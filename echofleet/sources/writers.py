@@ -17,7 +17,8 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     A single file means a single writer; callers use it for outputs that
     downstream tools open as one file.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
@@ -32,6 +33,13 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
 MISSING_TOKENS = ["NA", "NaN", "null"]
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV files with every column as exact text; fields that are empty or read NA, NaN or null are null."""
+    raw = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin("", *MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
 def read_landed_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.csv") -> DataFrame:
     """Header CSV files bound to ``schema`` by header name, in any column order.
 
