@@ -1,4 +1,4 @@
-"""Benchmark windows that items and documents repeat many times."""
+"""Texts that repeat themselves very often, and texts without anything to repeat."""
 
 import tracemalloc
 from types import SimpleNamespace
@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 
 from echofleet.llm import decontamination
+from echofleet.llm.repeated_passages import repeated_passages
 
 
 def test_repetitive_texts_stay_within_memory(spark):
@@ -26,3 +27,8 @@ def test_repetitive_texts_stay_within_memory(spark):
     assert spans[0] == [{"start": 0, "end": 50_000}]
     assert spans[1][0] == {"start": 1, "end": 14} and len(spans[1]) == 500
     assert found == [["0"], sorted(str(k) for k in range(1, 2_001)), [], []]
+
+
+def test_no_texts_have_no_passages(spark):
+    for rows in ([], [(1, None), (2, ""), (None, "few words")]):
+        assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
