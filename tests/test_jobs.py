@@ -242,3 +242,23 @@ def test_describe_and_hourly_rollup(spark):
     h0 = hours[T0]
     assert (h0["readings"], h0["total_errors"], h0["down_readings"]) == (3, 3, 1)
     assert abs(h0["avg_cpu_usage"] - (0 + 300 + 590) / 3) < 1e-9 and hours[T0 + dt.timedelta(hours=1)]["readings"] == 1
+
+
+def test_a_load_moves_each_reading_once(spark, tmp_path, monkeypatch):
+    """Copies of a line are dropped in the shuffle that orders the stored table, also across parts of the feed."""
+    wh, plans = Warehouse(spark, str(tmp_path)), {}
+    write = wh._write_segment
+
+    def seen(name, df, *rest):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(name, df, *rest)
+
+    monkeypatch.setattr(wh, "_write_segment", seen)
+    feed = spark.createDataFrame(_telemetry_rows(), schemas.TELEMETRY_FEED).repartition(7)
+    run = loading.LoadRun()
+    assert loading.load_telemetry(wh, feed, run) == wh.telemetry().select(*schemas.LINE_KEY).distinct().count() == 216
+    assert run.counts["telemetry"] == {"extracted": 247, "validated": 216, "loaded": 216}
+    moves = plans["fact_telemetry"].split("Exchange rangepartitioning")
+    assert len(moves) == 2 and "Exchange" not in moves[0]
+    assert loading.load_telemetry(wh, feed, run) == 0
+    assert run.counts["telemetry"] == {"extracted": 247, "validated": 216, "loaded": 0}
