@@ -6,8 +6,9 @@ device. Here a device with more than ``rows_per_segment`` readings is cut
 into time segments of about that many rows. A window over (device, segment)
 is exact for frames reaching ``preceding`` rows back once each segment is
 given, as extra "halo" rows, the ``preceding`` rows before its first row.
-Those halo rows are found from the last rows of every segment, a small
-table, and dropped again after the window.
+Those halo rows are found from the last rows of the cut devices' segments, a
+small table, and dropped again after the window. Readings of all other
+devices take no part in that search.
 
 Devices below the threshold keep a single segment; when no device is above
 it the plan is one exchange and one window, as with the plain form.
@@ -29,7 +30,7 @@ BROADCAST_LIMIT = 500_000
 
 def device_segments(df: DataFrame, key: str = "device_id", ts: str = "timestamp",
                     rows_per_segment: int = ROWS_PER_SEGMENT) -> tuple[DataFrame, bool]:
-    """Add ``_seg``; returns the frame and whether any device was split.
+    """Add ``_seg``, from 1 up in a split device and 0 in others; returns the frame and whether any device was split.
 
     Only devices above the threshold get segment widths; their number is at
     most rows / rows_per_segment and is counted before it is broadcast.
@@ -46,7 +47,7 @@ def device_segments(df: DataFrame, key: str = "device_id", ts: str = "timestamp"
     side = F.broadcast(heavy) if n_heavy <= BROADCAST_LIMIT else heavy
     joined = df.join(side, key, "left")
     seg = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((t_us - F.col("_t0")) / F.col("_w")).cast("long"))
+        F.floor((t_us - F.col("_t0")) / F.col("_w")).cast("long") + 1)
     return joined.withColumn("_seg", seg).drop("_t0", "_w"), True
 
 
@@ -54,7 +55,7 @@ def _with_halo(seg_df: DataFrame, key: str, order: list[str], preceding: int) ->
     """Rows tagged ``_halo`` false, plus copies of the ``preceding`` rows before
     each segment tagged true and placed in that segment."""
     desc = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).desc() for c in order])
-    tails = seg_df.withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= preceding).drop("_r")
+    tails = seg_df.filter(F.col("_seg") > 0).withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= preceding).drop("_r")
     tails = tails.withColumn("_c", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     firsts = tails.groupBy(key, "_seg").agg(F.min("_c").alias("_fc"))
     need = (firsts.filter(F.col("_fc") > 1)

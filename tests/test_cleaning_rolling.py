@@ -127,3 +127,15 @@ def test_triage_rules_equal_when_devices_are_split(spark):
         plain, split = fn(scored), fn(scored, rows_per_segment=30)
         assert plain.count() > 0
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_only_split_devices_lend_rows_to_segments(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [("busy", t0 + dt.timedelta(minutes=i), "f", i) for i in range(60)] + [("quiet", t0, "f", 100 + i) for i in range(9)]
+    df = spark.createDataFrame(rows, "device_id string, timestamp timestamp_ntz, source_file string, line_no int")
+    segments, split = rolling.device_segments(df, rows_per_segment=20)
+    found = {(r["device_id"], r["_seg"]) for r in segments.collect()}
+    assert split and found == {("busy", 1), ("busy", 2), ("busy", 3), ("quiet", 0)}
+    halo = rolling._with_halo(segments, "device_id", rolling.ORDER, 5).filter("_halo")
+    assert sorted((r["device_id"], r["_seg"], r["line_no"]) for r in halo.collect()) == [
+        ("busy", s, n) for s, first in ((2, 20), (3, 40)) for n in range(first - 5, first)]
