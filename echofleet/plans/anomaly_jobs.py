@@ -32,11 +32,11 @@ def _telemetry_wh(spark: SparkSession, landing_dir: str) -> Warehouse:
 
 def features_table(wh: Warehouse) -> DataFrame:
     """Rolling features of the stored telemetry, rebuilt when the fact table changes."""
-    # Files are sorted by date, device and time (a sort inside each task, no
-    # extra shuffle), so parquet statistics let date and device filters skip
-    # row groups.
+    # The features' window leaves each task's rows in order of device and time,
+    # so parquet statistics let device and date filters skip row groups
+    # without another sort.
     return wh.materialize("telemetry_features", lambda: rolling_features(wh.telemetry()).withColumn(
-        "reading_date", F.to_date("timestamp")), [FACT_TELEMETRY], sort_by=["reading_date", "device_id", "timestamp"])
+        "reading_date", F.to_date("timestamp")), [FACT_TELEMETRY])
 
 
 def standin_scored(wh: Warehouse, contamination: float = anomaly.CONTAMINATION) -> DataFrame:
