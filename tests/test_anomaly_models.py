@@ -1,5 +1,7 @@
 """Anomaly scoring, the forest and classifier metrics on made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -134,3 +136,17 @@ def test_runs_comparison_one_column_per_metric(spark):
     out = {r["run_id"]: r for r in compare_runs(runs).collect()}
     assert set(compare_runs(runs).columns) == {"run_id", "experiment", "run_name", "f1_score", "roc_auc"}
     assert out["a"]["roc_auc"] == 0.6 and out["b"]["roc_auc"] is None and out["b"]["f1_score"] == 0.4
+
+
+def test_forest_scores_rows_in_little_memory():
+    """Scoring stays in the processor's cache: its buffers don't grow with the number of trees."""
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(8192, 4))
+    trees = [iforest.grow_tree(X[rng.choice(8192, 64, replace=False)], 6, rng) for _ in range(200)]
+    forest = iforest.IsolationForest(list("abcd"), 200, 64, 6, *(np.array(a) for a in zip(*trees)), 0)
+    tracemalloc.start()
+    scores = forest.raw_scores(X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    assert np.array_equal(scores[5000:5010], forest.raw_scores(X[5000:5010]))
