@@ -207,6 +207,15 @@ def test_stream_routes_late_readings(spark, scratch):
         ("inbound/site_000/telemetry_20250103.csv", 2, None)]
     means = [r["cpu_roll_mean"] for r in wh.read("stream_features").orderBy("timestamp").collect()]
     assert means == [0.0, 5.0, 10.0, 15.0, 20.0]
+    # Later micro-batches go on from the last five on-time readings.
+    more = [("DEV-000001", T0 + dt.timedelta(hours=h), 10.0 * h, 1.0, 0, 1, None,
+             "inbound/site_000/telemetry_20250104.csv", n) for n, h in enumerate((5, 3, 6, 7, 6), 2)]
+    loading.load_telemetry(wh, spark.createDataFrame(more, schemas.TELEMETRY_FEED), loading.LoadRun())
+    stream_jobs.rolling_stream(spark, wh, threshold=0.0)
+    assert sorted(r["line_no"] for r in wh.read("stream_late").collect() if "0104" in r["source_file"]) == [3, 6]
+    means = [r["cpu_roll_mean"] for r in wh.read("stream_features").orderBy("timestamp").collect()]
+    assert means[5:] == [25.0, 35.0, 45.0]
+    assert [r["cpu_utilization"] for r in wh.read("stream_state").orderBy("timestamp").collect()] == [30.0, 40.0, 50.0, 60.0, 70.0]
 
 
 def test_stream_exam_ingest_keeps_first_across_batches(spark, scratch):
