@@ -145,6 +145,25 @@ class CellIndex:
         return queries.withColumn("cell", F.explode(self._nearest_cells(most, self.sizes)(self.vec_col)))
 
 
+def shared_word_hits(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """The k rows (s1, s2, words) of one block that share most words with each query (query_id, words)."""
+    rows = rows.sort_by([("s1", "ascending"), ("s2", "ascending")])
+    said, wanted = (t.column("words").combine_chunks() for t in (rows, queries))
+    words = pa.concat_arrays([said.flatten(), wanted.flatten()]).dictionary_encode()
+    codes = words.indices.to_numpy()
+    here, asked_for = np.split(codes, [len(said.flatten())])
+    owners = np.repeat(np.arange(len(rows)), said.value_lengths().to_numpy(zero_copy_only=False))[np.argsort(here, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(here, minlength=len(words.dictionary)))])
+    found, scores = [], []
+    for own in np.split(asked_for, np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))[:-1]) if len(queries) else []:
+        lists = [owners[starts[w] : starts[w + 1]] for w in own]
+        score = np.bincount(np.concatenate([np.empty(0, np.int64), *lists]), minlength=len(rows))
+        # A slice alone would keep every query's order of the whole block in memory.
+        found.append(np.argsort(-score, kind="stable")[:k].copy())
+        scores.append(score[found[-1]])
+    return _hits(queries, rows, found, "score", scores)
+
+
 def most_shared_words(chunks: DataFrame, questions: DataFrame, k: int = 4, block: int = BLOCK_ROWS) -> DataFrame:
     """The k chunks (source, chunk_no, words) that share most words with each question (question_id, words).
 
@@ -157,20 +176,7 @@ def most_shared_words(chunks: DataFrame, questions: DataFrame, k: int = 4, block
     asked = questions.select(F.lit(0).alias("cell"), F.col("question_id").cast("long").alias("query_id"), "words")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("s1", "ascending"), ("s2", "ascending")])
-        said, wanted = (t.column("words").combine_chunks() for t in (rows, queries))
-        words = pa.concat_arrays([said.flatten(), wanted.flatten()]).dictionary_encode()
-        codes = words.indices.to_numpy()
-        here, asked_for = np.split(codes, [len(said.flatten())])
-        owners = np.repeat(np.arange(len(rows)), said.value_lengths().to_numpy(zero_copy_only=False))[np.argsort(here, kind="stable")]
-        starts = np.concatenate([[0], np.cumsum(np.bincount(here, minlength=len(words.dictionary)))])
-        found, scores = [], []
-        for own in np.split(asked_for, np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))[:-1]) if len(queries) else []:
-            lists = [owners[starts[w] : starts[w + 1]] for w in own]
-            score = np.bincount(np.concatenate([np.empty(0, np.int64), *lists]), minlength=len(rows))
-            found.append(np.argsort(-score, kind="stable")[:k])
-            scores.append(score[found[-1]])
-        return _hits(queries, rows, found, "score", scores)
+        return shared_word_hits(queries, rows, k)
 
     hits = _in_blocks(rows, asked, search, "query_id long, hit_id long, s1 string, s2 long, score double", block)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "s1", "s2")

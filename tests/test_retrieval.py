@@ -1,7 +1,10 @@
 """Chunking and retrieval on made-up texts, questions and vectors."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from echofleet.operators import retrieval, search
@@ -126,6 +129,18 @@ def test_lexical_matches_brute_force(spark):
         ("a.md", 0), ("a.md", 1), ("b.md", 0), ("c.md", 0)]
 
 
+def test_memory_of_a_block_does_not_grow_with_questions_times_chunks():
+    n = 3000
+    rows = pa.table({"hit_id": [0] * n, "s1": [f"{i:05d}" for i in range(n)], "s2": [0] * n, "words": [["a", f"w{i}"] for i in range(n)]})
+    asked = pa.table({"query_id": list(range(n)), "words": [[f"w{i}"] for i in range(n)]})
+    tracemalloc.start()
+    hits = search.shared_word_hits(asked, rows, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * n * n / 4
+    assert hits.column("s1").to_pylist()[2:6] == ["00001", "00000", "00002", "00000"]
+
+
 def test_context_sources_prompts(spark):
     hits = spark.createDataFrame([(1, 2, "b.md", "second"), (1, 1, None, "first"), (1, 3, "b.md", "third")],
                                  "question_id long, rank int, source string, text string")
