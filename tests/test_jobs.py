@@ -124,6 +124,9 @@ def test_csv_binds_by_name(spark, scratch):
     got = sorted((r["device_id"], r["cpu_utilization"], r["memory_utilization"], r["uptime_seconds"])
                  for r in read_landed_csv(spark, folder, schemas.TELEMETRY_FEED).collect())
     assert got == [(" DEV-1 ", None, None, None), ("DEV-2", 5.5, None, 7)]
+    # The places of a file's columns are looked up once, not for every row.
+    plan = read_landed_csv(spark, folder, schemas.TELEMETRY_FEED)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan
     with open(f"{folder}/b/t3.csv", "w") as f:
         f.write("device_id,timestamp,extra\nDEV-3,2025-01-01T00:00:00,1\n")
     with pytest.raises(ValueError):
