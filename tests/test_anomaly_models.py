@@ -150,3 +150,27 @@ def test_forest_scores_rows_in_little_memory():
     tracemalloc.stop()
     assert peak < 4_000_000
     assert np.array_equal(scores[5000:5010], forest.raw_scores(X[5000:5010]))
+
+
+def test_block_scorer_gives_the_walked_scores():
+    rng = np.random.default_rng(6)
+    X = np.column_stack([rng.normal(size=3000), rng.integers(0, 3, 3000), np.full(3000, 7.0)]).astype(float)
+    X[::50, 0] = np.nan
+    for size, depth in ((1, 1), (256, 8), (1000, 10)):
+        trees = [iforest.grow_tree(np.nan_to_num(X[rng.choice(3000, size, replace=False)]), depth, rng) for _ in range(20)]
+        forest = iforest.IsolationForest(list("abc"), 20, size, depth, *(np.array(a) for a in zip(*trees)), 0)
+        scorer = iforest.BlockScorer(forest)
+        scorer.ROWS = 700
+        assert np.array_equal(scorer.scores(X), forest.raw_scores(X))
+
+
+def test_scores_keep_their_rows_across_batches(spark):
+    df = spark.range(0, 5000, 1, 3).select(F.col("id").alias("k"), (F.col("id") % 97).cast("double").alias("a"), F.sqrt("id").alias("b"))
+    forest = iforest.fit(df, ["a", "b"], ["k"], n_trees=10, max_samples=32)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    try:
+        rows = iforest.score(df, forest).orderBy("k").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    X = np.array([[r["a"], r["b"]] for r in rows])
+    assert np.array_equal([r["raw_score"] for r in rows], forest.raw_scores(X))
