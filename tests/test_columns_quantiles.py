@@ -100,3 +100,22 @@ def test_kth_run_heavy_ties(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     assert kth_run(df, 2999, 5000, 2, max_collect=50) == [0.0, 1.0]
     assert math.isclose(exact_quantiles(df, "v", [0.5], max_collect=50)[0], 0.0)
+
+
+def test_more_quantiles_take_no_more_passes(spark):
+    rng = np.random.default_rng(8)
+    values = np.concatenate([np.round(rng.normal(size=6000), 3), np.zeros(2000)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double")
+    tracker = spark.sparkContext.statusTracker()
+
+    def passes(qs):
+        group = f"quantiles-{len(qs)}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            got = exact_quantiles(df, "v", qs, max_collect=500)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert np.allclose(got, np.quantile(values, qs), rtol=0, atol=1e-12)
+        return len(tracker.getJobIdsForGroup(group))
+
+    assert passes([0.02, 0.05, 0.1, 0.5, 1.0]) == passes([0.05])
